@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 from collections import Counter
@@ -49,11 +50,37 @@ def rows_of_duck(con, sql: str, places: int = 9):
     return [tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(spark_df, con, sql: str, places: int = 9):
-    got = rows_of_spark(spark_df, places)
+def json_text(v):
+    """Attribute text as a comparable value: numbers by numeric value, nested
+    JSON by content, other text as is."""
+    if not isinstance(v, str):
+        return v
+    try:
+        parsed = json.loads(v)
+    except ValueError:
+        return v
+    if isinstance(parsed, bool) or parsed is None:
+        return v
+    if isinstance(parsed, (int, float)):
+        return round(float(parsed), 9)
+    if isinstance(parsed, (dict, list)):
+        return json.dumps(parsed, sort_keys=True)
+    return v
+
+
+def assert_same_rows(spark_df, con, sql: str, places: int = 9, json_cols=()):
+    idx = [list(spark_df.columns).index(c) for c in json_cols]
+
+    def fix(row):
+        row = list(row)
+        for i in idx:
+            row[i] = json_text(row[i])
+        return tuple(row)
+
+    got = [fix(r) for r in rows_of_spark(spark_df, places)]
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    want = [tuple(_norm(v, places) for v in r) for r in cur.fetchall()]
+    want = [fix(tuple(_norm(v, places) for v in r)) for r in cur.fetchall()]
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     cg, cw = Counter(got), Counter(want)
     if cg != cw:
