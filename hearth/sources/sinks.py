@@ -102,3 +102,58 @@ def append_new_rows(df: DataFrame, root: str, keys: Sequence[str] | None = None)
     batch twice adds nothing. Returns the number of rows appended."""
     stored = read_versioned(df.sparkSession, root)
     return append_rows(not_yet_stored(df, stored, keys), root)
+
+
+# ---------------------------------------------------------------- streams
+
+_ATTEMPTS = "_attempts"
+
+
+def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Write one micro-batch exactly once.
+
+    Rows are written to a private attempt folder and then renamed to
+    ``<root>/batch=<id>``; a batch that is already there (a replay after a
+    restart) is skipped. Readers see only whole batches, because Spark skips
+    folders whose names start with an underscore. Returns whether this call
+    committed the batch.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    final = f"{root.rstrip('/')}/batch={batch_id}"
+    if path_exists(spark, final):
+        return False
+    attempt = f"{root.rstrip('/')}/{_ATTEMPTS}/{batch_id}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    fs, src = _fs(spark, attempt)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final)
+    if fs.exists(dst):
+        return False
+    return bool(fs.rename(src, dst))
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
+            out.append(int(name[6:]))
+    return sorted(out)
+
+
+def read_batches(spark: SparkSession, root: str, schema: str,
+                 before: int | None = None) -> DataFrame:
+    """All committed micro-batches below ``root`` (only those with an id
+    below ``before`` when given), without the batch column."""
+    from pyspark.sql.types import StructType
+
+    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
+    struct = StructType.fromDDL(schema)
+    if not ids:
+        return spark.createDataFrame([], struct)
+    paths = [f"{root.rstrip('/')}/batch={b}" for b in ids]
+    return spark.read.schema(struct).parquet(*paths).select(*struct.fieldNames())
