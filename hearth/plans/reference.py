@@ -11,12 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 DOMAINS = ("sensors", "markets", "snapshots", "catalog", "places")
+PACKAGES = tuple(f"hearth.plans.{d}" for d in DOMAINS) + ("hearth.streaming",)
 
 
 def reference_sql(name: str) -> str | None:
     """The reference SQL of job ``name``, or None when it has none."""
-    for domain in DOMAINS:
-        f = resources.files(f"hearth.plans.{domain}").joinpath(f"{name}.sql")
+    for package in PACKAGES:
+        f = resources.files(package).joinpath(f"{name}.sql")
         if f.is_file():
             return f.read_text()
     return None
@@ -24,8 +25,8 @@ def reference_sql(name: str) -> str | None:
 
 def all_reference_sql() -> dict[str, str]:
     out: dict[str, str] = {}
-    for domain in DOMAINS:
-        for f in resources.files(f"hearth.plans.{domain}").iterdir():
+    for package in PACKAGES:
+        for f in resources.files(package).iterdir():
             if f.name.endswith(".sql"):
                 out[f.name[:-4]] = f.read_text()
     return out
