@@ -14,7 +14,7 @@ import os
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.plans.places.geocodes import clean_places
@@ -107,8 +107,16 @@ def kmeans_assign(points: DataFrame, k: int = K, seed: int = SEED, vector: str =
         if first is None:
             return Clustering(points.withColumn(label, F.lit(None).cast("int")), {})
         dims = int(first["d"])
+        # With no more distinct points than clusters, each distinct vector is
+        # its own cluster; that set has at most k rows, so one task ranks it.
+        distinct = points.select(vector).distinct().limit(k + 1).collect()
         if k <= 1:
             labeled = points.withColumn(label, F.lit(0))
+        elif len(distinct) <= k:
+            ids = (points.groupBy(vector).agg(F.min(key).alias("_first"))
+                         .withColumn(label, F.dense_rank().over(Window.orderBy("_first")) - 1)
+                         .drop("_first"))
+            labeled = points.join(ids, vector, "inner")
         else:
             model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol=label,
                            maxIter=50).fit(points.withColumn("_features", array_to_vector(vector)))
