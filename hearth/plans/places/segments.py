@@ -31,34 +31,29 @@ ELBOW_KS = range(1, 10)
 MAX_LLOYD_STEPS = 100
 
 
-def _squared_distance(vector: str, center: list[float]) -> Column:
-    terms = [(F.col(vector)[i] - F.lit(float(c))) * (F.col(vector)[i] - F.lit(float(c)))
-             for i, c in enumerate(center)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def _squared_distance(vector: Column | str, center: Column) -> Column:
+    """Squared Euclidean distance between two equally long arrays, as one
+    compact higher-order expression (its size does not grow with the
+    dimension, so plans with many centers stay small)."""
+    vec = F.col(vector) if isinstance(vector, str) else vector
+    return F.aggregate(F.zip_with(vec, center, lambda x, c: (x - c) * (x - c)),
+                       F.lit(0.0), lambda acc, t: acc + t)
+
+
+def _center_array(centers: dict[int, list[float]], labels: list[int]) -> Column:
+    return F.array(*[F.array(*[F.lit(float(x)) for x in centers[j]]) for j in labels])
 
 
 def _with_nearest(df: DataFrame, vector: str, centers: dict[int, list[float]],
                   out: str) -> DataFrame:
-    """Add ``out``: label of the nearest center (lowest label on ties).
-
-    Each distance is its own column first, so the arg-min below refers to it
-    by name and every expression stays small enough for whole-stage codegen.
-    """
+    """Add ``out``: label of the nearest center (lowest label on ties)."""
     labels = sorted(centers)
     if len(labels) == 1:
         return df.withColumn(out, F.lit(labels[0]))
-    names = [f"_d{j}" for j in labels]
-    with_d = df.select("*", *[_squared_distance(vector, centers[j]).alias(n)
-                              for j, n in zip(labels, names)])
-    best = F.least(*[F.col(n) for n in names])
-    expr = None
-    for j, n in zip(labels, names):
-        expr = (F.when(F.col(n) == best, F.lit(j)) if expr is None
-                else expr.when(F.col(n) == best, F.lit(j)))
-    return with_d.withColumn(out, expr).drop(*names)
+    dists = F.transform(_center_array(centers, labels),
+                        lambda c: _squared_distance(vector, c))
+    first_best = F.array_position(dists, F.array_min(dists)).cast("int")
+    return df.withColumn(out, F.element_at(F.array(*[F.lit(j) for j in labels]), first_best))
 
 
 def _means(labeled: DataFrame, vector: str, label: str, dims: int) -> dict[int, list[float]]:
@@ -80,11 +75,10 @@ class Clustering:
         """Squared distance of each point to the mean of its own cluster."""
         if not self.centers:
             return self.labeled.withColumn("distance", F.lit(None).cast("double"))
-        expr = None
-        for j, c in sorted(self.centers.items()):
-            d = _squared_distance(vector, c)
-            expr = F.when(F.col(label) == j, d) if expr is None else expr.when(F.col(label) == j, d)
-        return self.labeled.withColumn("distance", expr)
+        labels = sorted(self.centers)
+        at = F.array_position(F.array(*[F.lit(j) for j in labels]), F.col(label)).cast("int")
+        own = F.element_at(_center_array(self.centers, labels), at)
+        return self.labeled.withColumn("distance", _squared_distance(vector, own))
 
     def cost(self) -> float:
         total = self.with_distance().agg(F.sum("distance")).first()[0]
