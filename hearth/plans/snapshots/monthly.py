@@ -41,9 +41,8 @@ def monthly_info_run(tickers: DataFrame, payloads: DataFrame, out_root: str,
     ]
     for target, rows in [("actions", corporate_actions_refresh(tickers, run, run_date)),
                          ("calendar", earnings_calendar_refresh(tickers, run, run_date))]:
-        n = rows.count()
-        replace_table(rows, path[target])
-        report.append((target, "replace", n))
+        written = replace_table(rows, path[target])
+        report.append((target, "replace", spark.read.schema(rows.schema).parquet(written).count()))
     append_new_rows(payload_quarantine(run), path["quarantine"])
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

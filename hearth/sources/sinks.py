@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v"
@@ -76,13 +77,19 @@ def append_rows(df: DataFrame, root: str) -> int:
     """Append every row of ``df`` to the current version (the first version
     when the table is new). Returns the number of rows appended."""
     spark = df.sparkSession
-    rows = df.count()
-    path = current_version(spark, root)
-    if path is None:
-        replace_table(df, root)
-    elif rows:
-        df.write.mode("append").parquet(path)
-    return rows
+    # Kept (memory, then disk) between the count and the write so that the
+    # job behind ``df`` runs once; a lost block is recomputed from lineage.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = df.count()
+        path = current_version(spark, root)
+        if path is None:
+            replace_table(df, root)
+        elif rows:
+            df.write.mode("append").parquet(path)
+        return rows
+    finally:
+        df.unpersist()
 
 
 def not_yet_stored(df: DataFrame, stored: DataFrame | None, keys: Sequence[str] | None) -> DataFrame:
