@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.tokens import encoder, tokenizer_path
+from hearth.llm.tokens import ENCODE_BYTES, encoder, tokenizer_path
 from hearth.llm.words import slices, text_bytes
 
 _SCHEMA = "field string, line long, start long, end long, n_tokens long, n_crossing long"
@@ -61,7 +61,7 @@ def section_tokens(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path)
         lengths = encode.byte_lengths()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODE_BYTES):
             column = batch.column("text")
             data, offsets = text_bytes(column)
             ids, _ = encode.encode(column)

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.tokens import encoder, tokenizer_path
+from hearth.llm.tokens import ENCODE_BYTES, encoder, tokenizer_path
 from hearth.llm.words import slices
 from hearth.session import fresh_folder
 
@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
         path, at, stream = f"{folder}/{part:08d}-{uuid.uuid4().hex}.rec", 0, None
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODE_BYTES):
             stream = stream or _open(path, "w")
             ids, offsets, lengths = batch.column(0).to_pylist(), [], []
             tokens, ends = encode(batch.column(1))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from hearth.llm.words import hash_words, text_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Texts are encoded in slices of about so many bytes.
+ENCODE_BYTES = 4 << 20
 _MOST_PIECES = 4_000_000
 
 _SPACE = np.zeros(256, bool)
