@@ -38,7 +38,7 @@ ROUNDS = 4
 SMOOTHING = 0.1
 STRETCH = 64  # tokens of a text that training and the forward recursion take side by side
 _TOGETHER = 1024
-_BUCKET_WORDS = 2_000_000
+_BUCKET_WORDS = 1_000_000
 _END = np.uint64(0)  # stands for the end of a text, which counts as a token
 
 
