@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.sources.tables import Tables, read_table
+from hearth.sources.tables import Tables, table_path
 
 
 def ticker_string(tickers: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def table_shape(spark: SparkSession, root: str, names=tuple(SHAPE_TABLES)) -> Da
     """Row and column counts of each table; counts come from Parquet footers."""
     parts = []
     for name in names:
-        df = read_table(spark, root, name)
+        df = spark.read.parquet(table_path(root, name))
         parts.append(df.select().agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("table_name"), "rows",
                                F.lit(len(df.columns)).alias("columns"),

@@ -28,7 +28,7 @@ from hearth.sources.tables import Tables
 K = 3
 SEED = 0
 ELBOW_KS = range(1, 10)
-MAX_LLOYD_STEPS = 100
+MAX_ITERATIONS = 1000
 
 
 def _squared_distance(vector: Column | str, center: Column) -> Column:
@@ -89,13 +89,14 @@ def kmeans_assign(points: DataFrame, k: int = K, seed: int = SEED, vector: str =
                   key: str = "place", label: str = "k_label") -> Clustering:
     """Cluster ``points`` (key, vector array) into at most ``k`` groups.
 
-    The points (one short row per place) are cached in as many partitions as
-    the cluster has cores, which every k-means pass then scans.
+    The points (one short row per place) are written once, in as many partitions
+    as the cluster has cores; every k-means pass and the result read them there.
+    An assignment that has not settled is an error.
     """
     spark = points.sparkSession
-    points = (points.select(key, vector)
-                    .coalesce(max(1, spark.sparkContext.defaultParallelism))
-                    .persist())
+    path = fresh_folder(spark, "points")
+    points.select(key, vector).coalesce(max(1, spark.sparkContext.defaultParallelism)).write.parquet(path)
+    points = spark.read.parquet(path).persist()
     try:
         first = points.select(F.size(vector).alias("d")).first()
         if first is None:
@@ -113,16 +114,13 @@ def kmeans_assign(points: DataFrame, k: int = K, seed: int = SEED, vector: str =
             labeled = points.join(ids, vector, "inner")
         else:
             model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol=label,
-                           maxIter=50).fit(points.withColumn("_features", array_to_vector(vector)))
+                           maxIter=MAX_ITERATIONS, tol=1e-12).fit(points.withColumn("_features", array_to_vector(vector)))
             centers = {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
             labeled = _with_nearest(points, vector, centers, label)
         centers = _means(labeled, vector, label, dims)
-        for _ in range(MAX_LLOYD_STEPS):
-            nxt = _with_nearest(labeled, vector, centers, "_next")
-            if nxt.where(F.col("_next") != F.col(label)).isEmpty():
-                break
-            labeled = _with_nearest(points, vector, centers, label)
-            centers = _means(labeled, vector, label, dims)
+        moved = _with_nearest(labeled, vector, centers, "_next").where(F.col("_next") != F.col(label))
+        if not moved.isEmpty():
+            raise RuntimeError(f"k-means with k = {k} did not settle in {MAX_ITERATIONS} iterations")
         order = (labeled.groupBy(label).agg(F.min(key).alias("_first"))
                         .orderBy("_first").collect())
         renumber = {int(r[label]): i for i, r in enumerate(order)}

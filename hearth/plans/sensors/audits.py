@@ -15,16 +15,17 @@ from hearth.plans.sensors.readings import (RUNTIME_IDS, TEMPERATURE_IDS, newest,
 from hearth.sources.tables import Tables
 
 
-def classify_states(states: DataFrame) -> DataFrame:
+def classify_states(states: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every state row with its verdict: state_id, metadata_id, state, valid,
-    reason, value (the exact reading when valid). Row-local, no shuffle."""
+    reason, value (the exact reading when valid) and the columns in ``keep``.
+    Row-local, no shuffle."""
     reason = rejection_reason(F.col("state"))
-    return (states.select("state_id", "metadata_id", "state")
+    return (states.select("state_id", "metadata_id", "state", *keep)
                   .withColumn("reason", reason)
                   .select("state_id", "metadata_id", "state",
                           F.col("reason").isNull().alias("valid"), "reason",
                           F.when(F.col("reason").isNull(), F.col("state").try_cast(EXACT))
-                           .alias("value")))
+                           .alias("value"), *keep))
 
 
 def state_reading_validation(states: DataFrame) -> DataFrame:

@@ -85,21 +85,23 @@ def newest(df: DataFrame, col: str):
     return df.agg(F.max(col).alias("m")).first()["m"]
 
 
-def temperature_readings(states: DataFrame, ids=None) -> DataFrame:
-    """Valid temperature readings: state_id, metadata_id, last_updated_ts, value."""
-    df = states.select("state_id", "metadata_id", "state", "last_updated_ts")
+def temperature_readings(states: DataFrame, ids=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid temperature readings: state_id, metadata_id, last_updated_ts, the
+    columns in ``keep``, value."""
+    df = states.select("state_id", "metadata_id", "state", "last_updated_ts", *keep)
     if ids is not None:
         df = df.where(F.col("metadata_id").isin(list(ids)))
     return (df.where(is_valid_temperature(F.col("state")))
-              .select("state_id", "metadata_id", "last_updated_ts",
+              .select("state_id", "metadata_id", "last_updated_ts", *keep,
                       F.col("state").try_cast(EXACT).alias("value")))
 
 
-def runtime_readings(states: DataFrame, ids=None) -> DataFrame:
-    """Numeric runtime states: state_id, metadata_id, last_updated_ts, value."""
-    df = states.select("state_id", "metadata_id", "state", "last_updated_ts")
+def runtime_readings(states: DataFrame, ids=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numeric runtime states: state_id, metadata_id, last_updated_ts, the columns
+    in ``keep``, value."""
+    df = states.select("state_id", "metadata_id", "state", "last_updated_ts", *keep)
     if ids is not None:
         df = df.where(F.col("metadata_id").isin(list(ids)))
     return (df.withColumn("value", runtime_value(F.col("state")))
               .where(F.col("value").isNotNull())
-              .select("state_id", "metadata_id", "last_updated_ts", "value"))
+              .select("state_id", "metadata_id", "last_updated_ts", *keep, "value"))

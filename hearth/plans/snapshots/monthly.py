@@ -15,7 +15,7 @@ from hearth.plans.snapshots.attributes import (DEFAULT_RUN_DATE, FUND_ITEMS, STO
                                                earnings_calendar_refresh, fund_info_snapshot,
                                                payload_quarantine, stock_info_snapshot)
 from hearth.session import fresh_folder
-from hearth.sources.sinks import append_new_rows, append_rows, replace_table
+from hearth.sources.sinks import append_new_rows, replace_table
 from hearth.sources.tables import Tables
 
 REPORT_SCHEMA = "target STRING, mode STRING, rows_written BIGINT"
@@ -27,7 +27,8 @@ def monthly_info_run(tickers: DataFrame, payloads: DataFrame, out_root: str,
                      fund_items=tuple(FUND_ITEMS)) -> DataFrame:
     """Write one month's snapshots below ``out_root`` (one table folder per
     target) and return the report. Attribute histories take every returned
-    row (an item listed twice is meant to appear twice); actions and earnings
+    row (an item listed twice is meant to appear twice) of tickers that have
+    none for the date yet, so a month run again adds nothing; actions and earnings
     are replaced by a new version; bad responses are appended to the
     quarantine table once each."""
     spark = payloads.sparkSession
@@ -35,9 +36,11 @@ def monthly_info_run(tickers: DataFrame, payloads: DataFrame, out_root: str,
     path = {t: os.path.join(out_root, t) for t in TARGETS}
     report = [
         ("stock_info", "append",
-         append_rows(stock_info_snapshot(tickers, run, stock_items, run_date), path["stock_info"])),
+         append_new_rows(stock_info_snapshot(tickers, run, stock_items, run_date), path["stock_info"],
+                         ["ticker", "date"])),
         ("fund_info", "append",
-         append_rows(fund_info_snapshot(tickers, run, fund_items, run_date), path["fund_info"])),
+         append_new_rows(fund_info_snapshot(tickers, run, fund_items, run_date), path["fund_info"],
+                         ["ticker", "date"])),
     ]
     for target, rows in [("actions", corporate_actions_refresh(tickers, run, run_date)),
                          ("calendar", earnings_calendar_refresh(tickers, run, run_date))]:

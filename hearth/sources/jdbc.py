@@ -55,7 +55,7 @@ def scan_ranges(spark: SparkSession, url: str, table_or_subquery: str, column: s
     range, as Spark's JDBC source arranges."""
     if bounds is None:
         probe = scan_query(spark, url,
-                           f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table_or_subquery} t",
+                           f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table_or_subquery}",
                            options).first()
         bounds = (probe["lo"], probe["hi"]) if probe else (None, None)
     lo, hi = bounds

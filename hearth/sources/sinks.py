@@ -31,7 +31,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, unfinished: bool = False) -> list[int]:
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
@@ -41,7 +41,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE_MARKER)
-            if fs.exists(marker):
+            if unfinished or fs.exists(marker):
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -67,8 +67,9 @@ def read_versioned(spark: SparkSession, root: str, schema=None) -> DataFrame | N
 def replace_table(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root``; the previous
     version stays readable until this one has finished."""
-    versions = _versions(df.sparkSession, root)
-    path = _version_path(root, (versions[-1] + 1) if versions else 1)
+    # A write that failed has left its folder behind, and its number is taken.
+    taken = _versions(df.sparkSession, root, unfinished=True)
+    path = _version_path(root, (taken[-1] + 1) if taken else 1)
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -116,8 +117,9 @@ def append_new_rows(df: DataFrame, root: str, keys: Sequence[str] | None = None)
 _ATTEMPTS = "_attempts"
 
 
-def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write one micro-batch exactly once.
+def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    """Write one micro-batch exactly once, in a folder for each value of
+    ``partition_by`` if given.
 
     Rows are written to a private attempt folder and then renamed to
     ``<root>/batch=<id>``; a batch that is already there (a replay after a
@@ -132,7 +134,7 @@ def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     if path_exists(spark, final):
         return False
     attempt = f"{root.rstrip('/')}/{_ATTEMPTS}/{batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
     fs, src = _fs(spark, attempt)
     dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final)
     if fs.exists(dst):
@@ -163,4 +165,4 @@ def read_batches(spark: SparkSession, root: str, schema: str,
     if not ids:
         return spark.createDataFrame([], struct)
     paths = [f"{root.rstrip('/')}/batch={b}" for b in ids]
-    return spark.read.schema(struct).parquet(*paths).select(*struct.fieldNames())
+    return spark.read.schema(struct).option("basePath", root).parquet(*paths).select(*struct.fieldNames())

@@ -7,16 +7,16 @@ watermark may be dropped. Names come from a
 broadcast of ``states_meta`` restricted to the sensor ids, which is bounded
 by the id list.
 
-Replays are removed by (state id, event time): copies of a state are
+The rollups remove replays by (state id, event time): copies of a state are
 identical, so this keeps one, and the key's state is dropped once the
-watermark passes its event time.
+watermark passes its event time. Validation drops nothing that comes late.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,19 +42,32 @@ VALIDATION_SCHEMA = ("state_id BIGINT, metadata_id BIGINT, state STRING, valid B
 
 
 def _event_time(df: DataFrame, tz: str, delay: str) -> DataFrame:
+    """``df`` with its watermark. Every state moves it, also those that the rollup
+    leaves out. Where a sensor id or state is missing, the event's time stands in for
+    it, which is no sensor's id and no reading: so Spark can't filter by either
+    before the watermark has seen the event."""
     event = F.from_utc_timestamp(F.timestamp_seconds("last_updated_ts"), tz)
-    return df.withColumn("event", event).withWatermark("event", delay)
+    marked = df.withColumn("event", event).withWatermark("event", delay)
+    return (marked.withColumn("metadata_id", F.coalesce("metadata_id", F.unix_seconds("event")))
+                  .withColumn("state", F.coalesce("state", F.col("event").cast("string"))))
+
+
+def _window_day_and_hour() -> tuple[Column, Column]:
+    """Day and hour of a window's start, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.col("window.start"))
+    return (F.date_from_unix_date(F.floor(seconds / 86400).cast("int")),
+            F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("int"))
 
 
 def daily_runtime_stream(states: DataFrame, meta: DataFrame, ids=RUNTIME_IDS, tz: str = "UTC",
                          delay: str = DEFAULT_DELAY) -> DataFrame:
     """Runtime backup rows of finished days, from a stream of states."""
-    readings = _event_time(runtime_readings(states, ids), tz, delay)
+    readings = runtime_readings(_event_time(states, tz, delay), ids, ("event",))
     named = readings.join(_names(meta, ids), "metadata_id", "left")
     per_day = (named.groupBy(F.window("event", "1 day"), "entity_id")
                     .agg(F.max("value").alias("ac_hours"))
                     .where(F.col("ac_hours") > 0))
-    day = F.to_date(F.col("window.start"))
+    day, _ = _window_day_and_hour()
     loc = location_code("entity_id")
     action = title_case(nth_token("entity_id", "_", 2))
     return per_day.select(
@@ -67,14 +80,13 @@ def daily_runtime_stream(states: DataFrame, meta: DataFrame, ids=RUNTIME_IDS, tz
 def hourly_temperature_stream(states: DataFrame, meta: DataFrame, ids=TEMPERATURE_IDS,
                               tz: str = "UTC", delay: str = DEFAULT_DELAY) -> DataFrame:
     """Temperature backup rows of finished hours, from a stream of states."""
-    readings = _event_time(temperature_readings(states, ids), tz, delay)
+    readings = temperature_readings(_event_time(states, tz, delay), ids, ("event",))
     once = readings.dropDuplicates(["state_id", "event"])
     named = once.join(_names(meta, ids), "metadata_id", "inner")
     per_hour = (named.groupBy(F.window("event", "1 hour"), "entity_id")
                      .agg(F.max("value").alias("temp_max"), F.min("value").alias("temp_min"),
                           F.sum("value").alias("total"), F.count("value").alias("n")))
-    day = F.to_date(F.col("window.start"))
-    hour = F.hour(F.col("window.start"))
+    day, hour = _window_day_and_hour()
     mean = F.round(F.col("total").cast("decimal(38,18)") / F.col("n"), 2).cast("decimal(12,2)")
     return per_hour.select(
         day.alias("temp_date"), hour.alias("temp_hour"), "temp_max", "temp_min",
@@ -82,13 +94,20 @@ def hourly_temperature_stream(states: DataFrame, meta: DataFrame, ids=TEMPERATUR
         compose_key(format_day(day), F.lit("_"), hour, F.lit("_"), "entity_id").alias("temp_id"))
 
 
-def state_validation_stream(states: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """One verdict per state id from a stream of states; a replay within the
-    watermark is dropped, and one behind it is late and dropped too."""
-    keyed = (states.withColumn("event", F.timestamp_seconds("last_updated_ts"))
-                   .withWatermark("event", delay)
-                   .dropDuplicates(["state_id", "event"]))
-    return classify_states(keyed)
+def _not_validated_yet(batch: DataFrame, roots: list[str], batch_id: int) -> DataFrame:
+    """The batch's states, each once, that no earlier batch has stored. Stored
+    states lie in a folder for each event day, and only the batch's days are read."""
+    spark = batch.sparkSession
+    once = batch.withColumn("event_day", _event_day()).dropDuplicates(["state_id"])
+    days = [r[0] for r in once.select("event_day").distinct().collect()]
+    for root in roots:
+        stored = read_batches(spark, root, "state_id BIGINT, event_day INT", before=batch_id)
+        once = once.join(stored.where(F.col("event_day").isin(days)), ["event_day", "state_id"], "left_anti")
+    return once
+
+
+def _event_day() -> Column:
+    return F.floor(F.col("last_updated_ts") / 86400).cast("int")
 
 
 def _start(rows: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -114,20 +133,20 @@ def start_rollup(rows: DataFrame, out_root: str, checkpoint: str, available_now:
 
 
 def start_validation(states: DataFrame, clean_root: str, quarantine_root: str, checkpoint: str,
-                     delay: str = DEFAULT_DELAY, available_now: bool = False,
-                     processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+                     available_now: bool = False, processing_time: str | None = None,
+                     name: str | None = None) -> StreamingQuery:
     """Split arriving states into a clean readings table and a quarantine
-    table of rejected rows with their reasons."""
-    rows = state_validation_stream(states, delay)
-
+    table of rejected rows with their reasons. However late a state comes, it
+    reaches one of them, and a replayed one is stored once."""
     def handler(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = _not_validated_yet(batch, [clean_root, quarantine_root], batch_id).persist()
         try:
-            commit_batch(batch.where(F.col("valid")), clean_root, batch_id)
-            commit_batch(batch.where(~F.col("valid")), quarantine_root, batch_id)
+            rows = classify_states(fresh, ("event_day",))
+            commit_batch(rows.where(F.col("valid")), clean_root, batch_id, ["event_day"])
+            commit_batch(rows.where(~F.col("valid")), quarantine_root, batch_id, ["event_day"])
         finally:
-            batch.unpersist()
-    return _start(rows, handler, checkpoint, available_now, processing_time, name)
+            fresh.unpersist()
+    return _start(states, handler, checkpoint, available_now, processing_time, name)
 
 
 # ---------------------------------------------------------------- whole-table runs

@@ -33,9 +33,9 @@ def test_monthly_run_reports_what_it_wrote(spark, mid_root, tmp_path):
         assert read_versioned(spark, os.path.join(out, target)).count() == n
     quarantined = read_versioned(spark, os.path.join(out, "quarantine"))
     assert quarantined.count() == attributes.payload_quarantine(run).distinct().count()
-    # a second month appends to the histories and replaces the refreshed tables
+    # the same month again adds nothing to the histories and replaces the refreshed tables
     monthly.monthly_info_run(t.ticker_list, t.ticker_payloads, out)
-    assert read_versioned(spark, os.path.join(out, "stock_info")).count() == 2 * want["stock_info"]
+    assert read_versioned(spark, os.path.join(out, "stock_info")).count() == want["stock_info"]
     assert read_versioned(spark, os.path.join(out, "actions")).count() == want["actions"]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hearth.plans.markets.prices import DEFAULT_START
 from hearth.plans.sensors import audits, rollups
 from hearth.sources.sinks import read_batches
-from hearth.sources.tables import Tables
+from hearth.sources.tables import SCHEMAS, Tables
 from hearth.streaming import prices, sensors
 from hearth.streaming.sources import run_to_end, stream_table
 
@@ -231,3 +231,38 @@ def test_sensor_backup_run_reports_and_is_idempotent(spark, small_root, tmp_path
     for r in again.collect():
         assert r.rows_appended == 0
         assert r.previous_mark == r.new_mark == first[r.target].new_mark
+
+
+def _log(spark, rows):
+    """A made-up state log: (state_id, metadata_id, state, last_updated_ts)."""
+    return spark.createDataFrame([(*r, None, None) for r in rows], SCHEMAS["sensor_states"])
+
+
+DAY = 86400
+FIRST = 19800 * DAY  # 2024-03-18
+
+
+def test_idle_sensors_do_not_hold_back_finished_days(spark, small_root, tmp_path):
+    src, out, t = str(tmp_path / "log"), str(tmp_path / "out"), Tables(spark, small_root)
+    _log(spark, [(1, 1, "2.5", FIRST + 10.0), (2, 99, "on", FIRST + 20.0 * DAY)]).write.parquet(src)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        states = stream_table(spark, src, "sensor_states")
+        run_to_end(sensors.start_rollup(sensors.daily_runtime_stream(states, t.states_meta), out,
+                                        str(tmp_path / "ck"), available_now=True))
+        rows = read_batches(spark, out, sensors.RUNTIME_SCHEMA).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [str(r.ac_date) for r in rows] == ["2024-03-18"]
+
+
+def test_validation_keeps_late_states_and_stores_replays_once(spark, tmp_path):
+    src, clean, bad = (str(tmp_path / x) for x in ("log", "clean", "bad"))
+    for rows in ([(1, 30, "70.5", FIRST + 12.0 * DAY), (2, 30, "x", FIRST + 12.0 * DAY)],
+                 [(3, 30, "68", FIRST + 1.0 * DAY), (1, 30, "70.5", FIRST + 12.0 * DAY)]):
+        _log(spark, rows).write.mode("append").parquet(src)
+        states = stream_table(spark, src, "sensor_states")
+        run_to_end(sensors.start_validation(states, clean, bad, str(tmp_path / "ck"), available_now=True))
+    stored = [sorted(r.state_id for r in read_batches(spark, x, sensors.VALIDATION_SCHEMA).collect()) for x in (clean, bad)]
+    assert stored == [[1, 3], [2]]
