@@ -81,7 +81,9 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
         if differing is not None:
             a, b = (x.join(differing, x["parent"] == differing["differs"], "left_semi") for x in (a, b))
         a, b = a.select("node", F.col("digest").alias("a")), b.select("node", F.col("digest").alias("b"))
-        differing = a.join(b, "node", "full").where(~F.col("a").eqNullSafe(F.col("b"))).select(F.col("node").alias("differs"))
+        # Written, so that the next level reads the few nodes found instead of finding them again.
+        differing = written(a.join(b, "node", "full").where(~F.col("a").eqNullSafe(F.col("b")))
+                            .select(F.col("node").alias("differs")), "differing")
     a, b = (x.join(differing, x["parent"] == differing["differs"], "left_semi") for x in (left[-1], right[-1]))
     same = a["archive"].eqNullSafe(b["archive"]) & a["offset"].eqNullSafe(b["offset"])
     return a.join(b, same, "full").where(~a["digest"].eqNullSafe(b["digest"])).select(
