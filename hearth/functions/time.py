@@ -35,6 +35,13 @@ def hour_of(ts: ColumnOrName) -> Column:
     return F.hour(_col(ts))
 
 
+def start_of_day(day: ColumnOrName, tz: str = "UTC") -> Column:
+    """Epoch seconds at which ``day`` begins in zone ``tz``."""
+    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(day).cast("timestamp_ntz"))
+    return (F.unix_date(F.to_date(utc)).cast("bigint") * 86400
+            + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc))
+
+
 def format_day(day: ColumnOrName) -> Column:
     """Day as ``yyyy/M/d`` without zero padding, e.g. ``2024/3/5``."""
     return F.date_format(_col(day), "yyyy/M/d")

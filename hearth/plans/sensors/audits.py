@@ -12,6 +12,8 @@ from hearth.functions.text import location_code, nth_token, title_case
 from hearth.operators.joins import literal_table
 from hearth.plans.sensors.readings import (RUNTIME_IDS, TEMPERATURE_IDS, newest,
                                            rejection_reason, with_local_day)
+from hearth.session import fresh_folder
+from hearth.sources.sinks import add_batch
 from hearth.sources.tables import Tables
 
 
@@ -34,8 +36,11 @@ def state_reading_validation(states: DataFrame) -> DataFrame:
     return classify_states(states.dropDuplicates(["state_id"]))
 
 
-def state_reading_validation_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    return state_reading_validation(Tables(spark, root).sensor_states)
+def state_reading_validation_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the verdicts in one pass, clean readings to the folder ``valid=true``
+    and rejected rows to ``valid=false``, and return both as stored."""
+    rows = state_reading_validation(Tables(spark, root).sensor_states)
+    return add_batch(rows, out_root or fresh_folder(spark, "validated-states"), ["valid"])
 
 
 def orphan_state_audit(states: DataFrame, meta: DataFrame) -> DataFrame:

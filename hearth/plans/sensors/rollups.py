@@ -22,7 +22,9 @@ from hearth.plans.sensors.readings import (DEFAULT_AS_OF, DEFAULT_RUN_TS, RUNTIM
                                            TEMPERATURE_IDS, in_days, newest,
                                            runtime_readings, temperature_readings,
                                            with_local_day)
-from hearth.sources.tables import Tables
+from hearth.session import fresh_folder
+from hearth.sources.sinks import add_batch, read_versioned, replace_days, with_batches
+from hearth.sources.tables import Tables, schema_of
 
 RUNTIME_COLUMNS = ["ac_date", "ac_location", "ac_action", "ac_hours", "ac_created", "ac_id"]
 TEMPERATURE_COLUMNS = ["temp_date", "temp_hour", "temp_max", "temp_min", "temp_mean",
@@ -97,9 +99,13 @@ def hourly_temperature_rollup(states: DataFrame, meta: DataFrame, history: DataF
     return hourly_temperature(states, meta, ids, tz, day_from, as_date(as_of), run_ts)
 
 
-def hourly_temperature_rollup_from_tables(spark: SparkSession, root: str) -> DataFrame:
+def hourly_temperature_rollup_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Add the finished days to the backup and return their rows. The landed
+    backup stays as it is; additions are kept at ``out_root`` and count as stored."""
     t = Tables(spark, root)
-    return hourly_temperature_rollup(t.sensor_states, t.states_meta, t.temperature_history)
+    out_root = out_root or fresh_folder(spark, "temperature-history")
+    backup = with_batches(t.temperature_history, out_root)
+    return add_batch(hourly_temperature_rollup(t.sensor_states, t.states_meta, backup), out_root)
 
 
 def temperature_history_rebuild(states: DataFrame, meta: DataFrame, from_day, to_day,
@@ -113,9 +119,14 @@ REBUILD_FROM = dt.date(2024, 2, 1)
 REBUILD_TO = dt.date(2024, 3, 31)
 
 
-def temperature_history_rebuild_from_tables(spark: SparkSession, root: str) -> DataFrame:
+def temperature_history_rebuild_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replace the days in the backup, whose versions are kept at ``out_root``
+    (the landed backup comes before the first), and return them."""
     t = Tables(spark, root)
-    return temperature_history_rebuild(t.sensor_states, t.states_meta, REBUILD_FROM, REBUILD_TO)
+    out_root = out_root or fresh_folder(spark, "temperature-history")
+    stored = read_versioned(spark, out_root, schema_of("temperature_history"))
+    rows = temperature_history_rebuild(t.sensor_states, t.states_meta, REBUILD_FROM, REBUILD_TO)
+    return replace_days(t.temperature_history if stored is None else stored, rows, out_root, "temp_date", REBUILD_FROM, REBUILD_TO)
 
 
 def sensor_hourly_stats(states: DataFrame, meta: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -172,9 +183,13 @@ def daily_runtime_rollup(states: DataFrame, meta: DataFrame, history: DataFrame,
     return daily_runtime(states, meta, ids, tz, day_from, as_date(as_of), run_ts)
 
 
-def daily_runtime_rollup_from_tables(spark: SparkSession, root: str) -> DataFrame:
+def daily_runtime_rollup_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Add the finished days to the backup and return their rows. The landed
+    backup stays as it is; additions are kept at ``out_root`` and count as stored."""
     t = Tables(spark, root)
-    return daily_runtime_rollup(t.sensor_states, t.states_meta, t.runtime_history)
+    out_root = out_root or fresh_folder(spark, "runtime-history")
+    backup = with_batches(t.runtime_history, out_root)
+    return add_batch(daily_runtime_rollup(t.sensor_states, t.states_meta, backup), out_root)
 
 
 def runtime_history_rebuild(states: DataFrame, meta: DataFrame, from_day, to_day,
@@ -182,9 +197,14 @@ def runtime_history_rebuild(states: DataFrame, meta: DataFrame, from_day, to_day
     return daily_runtime(states, meta, ids, tz, as_date(from_day), as_date(to_day), run_ts)
 
 
-def runtime_history_rebuild_from_tables(spark: SparkSession, root: str) -> DataFrame:
+def runtime_history_rebuild_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replace the days in the backup, whose versions are kept at ``out_root``
+    (the landed backup comes before the first), and return them."""
     t = Tables(spark, root)
-    return runtime_history_rebuild(t.sensor_states, t.states_meta, REBUILD_FROM, REBUILD_TO)
+    out_root = out_root or fresh_folder(spark, "runtime-history")
+    stored = read_versioned(spark, out_root, schema_of("runtime_history"))
+    rows = runtime_history_rebuild(t.sensor_states, t.states_meta, REBUILD_FROM, REBUILD_TO)
+    return replace_days(t.runtime_history if stored is None else stored, rows, out_root, "ac_date", REBUILD_FROM, REBUILD_TO)
 
 
 def sensor_daily_peak(states: DataFrame, tz: str = "UTC") -> DataFrame:

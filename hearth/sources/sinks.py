@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v"
 _DONE_MARKER = "_SUCCESS"
@@ -142,6 +143,36 @@ def commit_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence
     return bool(fs.rename(src, dst))
 
 
+def add_batch(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append ``df`` as the next batch of the table at ``root``, whole or not at
+    all, and return its rows as stored."""
+    spark = df.sparkSession
+    batches = committed_batches(spark, root)
+    batch_id = batches[-1] + 1 if batches else 0
+    if not commit_batch(df, root, batch_id, partition_by):
+        raise RuntimeError(f"another run has added batch {batch_id} to {root}")
+    return spark.read.schema(df.schema).parquet(f"{root.rstrip('/')}/batch={batch_id}").select(*df.columns)
+
+
+def with_batches(landed: DataFrame, root: str) -> DataFrame:
+    """A landed table together with the batches added to it at ``root``."""
+    ids = committed_batches(landed.sparkSession, root)
+    if not ids:
+        return landed
+    paths = [f"{root.rstrip('/')}/batch={b}" for b in ids]
+    return landed.unionByName(landed.sparkSession.read.schema(landed.schema).parquet(*paths).select(*landed.columns))
+
+
+def replace_days(stored: DataFrame, rows: DataFrame, root: str, day_col: str, day_from, day_to) -> DataFrame:
+    """Write the next version of a table in which ``rows`` are all that the days
+    ``day_from <= day < day_to`` hold, and return these days as stored. Days
+    without new rows end up empty; other days and rows without a day stay."""
+    day = F.col(day_col)
+    inside = F.coalesce((day >= F.lit(day_from)) & (day < F.lit(day_to)), F.lit(False))
+    path = replace_table(stored.where(~inside).unionByName(rows.select(*stored.columns)), root)
+    return stored.sparkSession.read.schema(stored.schema).parquet(path).where(inside)
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
