@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.plans.places.geocodes import clean_places
-from hearth.plans.places.venues import (DENSE_THRESHOLD, VENUE_COLUMNS, category_shares,
-                                        density_split, flatten_venues, group_vocabulary,
-                                        profiles, rank_columns)
+from hearth.plans.places.venues import (DENSE_THRESHOLD, flatten_venues, group_shares,
+                                        group_vocabulary, profiles, rank_columns)
 from hearth.session import fresh_folder
 from hearth.sources.sinks import replace_table
 from hearth.sources.tables import Tables
@@ -135,17 +134,20 @@ def place_profiles(responses: DataFrame, categories: DataFrame,
                    threshold: int = DENSE_THRESHOLD) -> tuple[DataFrame, list[str]]:
     """Per place with venues: cohort, share vector, ranked groups and the
     coordinates of its latest response."""
-    venues = flatten_venues(responses)
     vocabulary = group_vocabulary(categories)
-    shares = category_shares(venues.select(*VENUE_COLUMNS), categories, vocabulary)
-    coords = venues.groupBy("place").agg(
-        F.max_by(F.struct("place_lat", "place_lng"),
-                 F.struct("fetched_at", "place_lat", "place_lng")).alias("c"))
-    prof = (profiles(shares, vocabulary)
-            .join(density_split(venues, threshold).select("place", "cohort"), "place")
-            .join(coords.select("place", F.col("c.place_lat").alias("latitude"),
-                                F.col("c.place_lng").alias("longitude")), "place"))
-    return prof, vocabulary
+    cohort = F.when(F.col("categorized") > threshold, "dense").otherwise("sparse")
+    profiled = profiles(flatten_venues(responses), categories, vocabulary).withColumn("cohort", cohort)
+    # Written once: clustering and the result read the profiles, not the responses.
+    path = fresh_folder(responses.sparkSession, "profiles")
+    profiled.write.parquet(path)
+    return responses.sparkSession.read.parquet(path), vocabulary
+
+
+def labeled_profiles(prof: DataFrame, k: int = K, seed: int = SEED) -> DataFrame:
+    """Profiles with ``k_label``: the cluster of a dense place, ``k`` for a sparse one."""
+    clusters = kmeans_assign(prof.where(F.col("cohort") == "dense").select("place", "vector"), k, seed)
+    return (prof.join(clusters.labeled.select("place", "k_label"), "place", "left")
+                .withColumn("k_label", F.coalesce("k_label", F.lit(k)).cast("int")))
 
 
 def segment_places(responses: DataFrame, categories: DataFrame,
@@ -153,19 +155,33 @@ def segment_places(responses: DataFrame, categories: DataFrame,
     """Cluster labels for dense places, label ``k`` for sparse ones, ranked
     groups and coordinates for every place with venues."""
     prof, vocabulary = place_profiles(responses, categories, threshold)
-    dense = prof.where(F.col("cohort") == "dense")
-    clusters = kmeans_assign(dense.select("place", "vector"), k, seed)
-    labels = clusters.labeled.select("place", F.col("k_label").cast("int").alias("k_label"))
-    labeled = (dense.join(labels, "place", "inner")
-                    .unionByName(prof.where(F.col("cohort") == "sparse")
-                                     .withColumn("k_label", F.lit(k).cast("int"))))
-    return labeled.select("place", *rank_columns("ranked", len(vocabulary)), "k_label",
-                          "latitude", "longitude")
+    return labeled_profiles(prof, k, seed).select("place", *rank_columns("ranked", len(vocabulary)), "k_label",
+                                                  "latitude", "longitude")
+
+
+def segment_places_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the segmented places as the next version of the table at
+    ``out_root`` and return it."""
+    t = Tables(spark, root)
+    rows = segment_places(t.venue_responses, t.venue_categories)
+    return spark.read.parquet(replace_table(rows, out_root or fresh_folder(spark, "segmented-places")))
+
+
+def segment_profiles(responses: DataFrame, categories: DataFrame,
+                     threshold: int = DENSE_THRESHOLD, k: int = K, seed: int = SEED) -> DataFrame:
+    """Size of each segment and its mean share per category group, ranked.
+    Means that agree to nine decimal places rank by group name."""
+    prof, vocabulary = place_profiles(responses, categories, threshold)
+    means = (group_shares(labeled_profiles(prof, k, seed), vocabulary)
+             .groupBy("k_label", "cat_group")
+             .agg(F.count(F.lit(1)).alias("places"), F.avg("share").alias("mean_share")))
+    order = Window.partitionBy("k_label").orderBy(F.round("mean_share", 9).desc(), "cat_group")
+    return means.withColumn("position", F.row_number().over(order))
 
 
-def segment_places_from_tables(spark: SparkSession, root: str) -> DataFrame:
+def segment_profiles_from_tables(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return segment_places(t.venue_responses, t.venue_categories)
+    return segment_profiles(t.venue_responses, t.venue_categories)
 
 
 def place_segments(responses: DataFrame, categories: DataFrame,

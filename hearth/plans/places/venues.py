@@ -15,9 +15,6 @@ from hearth.sources.tables import Tables
 VENUE_CAP = 100
 DENSE_THRESHOLD = 86
 WHISKER = 1.5
-# Largest category-group vocabulary accepted; it sets the profile width and
-# the number of rank columns, so it is collected to the driver.
-MAX_GROUPS = 1_000
 # Relative standard deviation of the distinct-category sketches (1%).
 DISTINCT_RSD = 0.01
 
@@ -37,12 +34,12 @@ def flatten_venues(responses: DataFrame, cap: int = VENUE_CAP) -> DataFrame:
     ``cap`` per response, with the venue's first category. Keeps fetched_at
     so that callers can tell a place's responses apart."""
     doc = F.from_json(F.col("payload"), RESPONSE_SCHEMA)
-    items = F.get(doc["response"]["groups"], 0)["items"]
-    exploded = (responses.dropDuplicates()
-                         .select("place", F.col("latitude").alias("place_lat"),
-                                 F.col("longitude").alias("place_lng"), "fetched_at",
-                                 F.posexplode(items).alias("pos", "item"))
-                         .where(F.col("pos") < cap))
+    items = F.slice(F.get(doc["response"]["groups"], 0)["items"], 1, cap)
+    # Repeated responses are told by a digest, so whole texts are not shuffled.
+    parsed = responses.select("place", F.col("latitude").alias("place_lat"), F.col("longitude").alias("place_lng"),
+                              "fetched_at", F.sha2("payload", 256).alias("digest"), items.alias("items"))
+    exploded = (parsed.dropDuplicates(["place", "place_lat", "place_lng", "fetched_at", "digest"])
+                      .select("place", "place_lat", "place_lng", "fetched_at", F.posexplode("items").alias("pos", "item")))
     venue = F.col("item")["venue"]
     return exploded.select(
         "place", "place_lat", "place_lng", "fetched_at", F.col("pos").cast("int").alias("pos"),
@@ -169,34 +166,52 @@ def place_density_split_from_tables(spark: SparkSession, root: str) -> DataFrame
 
 
 def group_vocabulary(categories: DataFrame) -> list[str]:
-    """Sorted distinct non-NULL category groups. Collected because it fixes
-    the profile width; refuses vocabularies above MAX_GROUPS."""
-    rows = (categories.where(F.col("cat_group").isNotNull()).select("cat_group").distinct()
-                      .limit(MAX_GROUPS + 1).collect())
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} category groups")
+    """Sorted distinct non-NULL category groups. They are the columns of a
+    profile, so the plan has to know them."""
+    rows = categories.where(F.col("cat_group").isNotNull()).select("cat_group").distinct().collect()
     return sorted(r["cat_group"] for r in rows)
 
 
-def category_shares(venues: DataFrame, categories: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Share of each place's venue rows per group of ``vocabulary``, zero
-    filled. Unmapped and uncategorized venues stay in the denominator.
-    Columns: place, cat_group, share."""
-    mapping = categories.select("venue_category", "cat_group").distinct()
-    totals = venues.groupBy("place").agg(F.count(F.lit(1)).alias("_total"))
-    hits = (venues.select("place", "venue_category")
-                  .join(mapping, "venue_category", "inner")
-                  .groupBy("place", "cat_group").agg(F.count(F.lit(1)).alias("_hits")))
-    grid = totals.select("place", "_total",
-                         F.explode(F.array(*[F.lit(g) for g in vocabulary])).alias("cat_group"))
-    return (grid.join(hits, ["place", "cat_group"], "left")
-                .select("place", "cat_group",
-                        (F.coalesce(F.col("_hits"), F.lit(0)) / F.col("_total")).cast("double")
-                        .alias("share")))
+def profiles(venues: DataFrame, categories: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """One row per place: ``categorized`` venue rows, ``latitude`` and
+    ``longitude`` of its latest response, ``vector`` (share of its venue rows per
+    group, in vocabulary order) and ``ranked`` (groups by share descending, ties
+    by name). Unmapped and uncategorized venues stay in the denominator.
+
+    Venues are counted per place and category first; a category brings the list
+    of its groups, so no venue is repeated.
+    """
+    groups = categories.groupBy("venue_category").agg(F.collect_set("cat_group").alias("groups"))
+    latest = F.struct("fetched_at", "place_lat", "place_lng")
+    counted = (venues.groupBy("place", "venue_category").agg(F.count(F.lit(1)).alias("n"), F.max(latest).alias("latest"))
+                     .join(groups, "venue_category", "left"))
+    per_place = counted.groupBy("place").agg(
+        F.sum("n").alias("total"), F.max("latest").alias("latest"),
+        F.coalesce(F.sum(F.when(F.col("venue_category").isNotNull(), F.col("n"))), F.lit(0)).alias("categorized"),
+        F.collect_list(F.struct("groups", "n")).alias("counts"))
+    names = F.array(*[F.lit(g) for g in vocabulary]).cast("array<string>")
+    share = F.transform(names, lambda g: F.aggregate(
+        "counts", F.lit(0).cast("bigint"),
+        lambda n, c: n + F.when(F.array_contains(c["groups"], g), c["n"]).otherwise(0)) / F.col("total"))
+    by_share = F.array_sort(F.zip_with("vector", names, lambda s, g: F.struct((-s).alias("s"), g.alias("g"))))
+    return (per_place.withColumn("vector", share)
+                     .select("place", "categorized", F.col("latest.place_lat").alias("latitude"),
+                             F.col("latest.place_lng").alias("longitude"), "vector",
+                             F.transform(by_share, lambda x: x["g"]).alias("ranked")))
+
+
+def group_shares(profiled: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Profiles as one row per place and group: the other columns, cat_group, share."""
+    names = F.array(*[F.lit(g) for g in vocabulary]).cast("array<string>")
+    pairs = F.zip_with(names, "vector", lambda g, s: F.struct(g.alias("cat_group"), s.alias("share")))
+    return profiled.select("*", F.inline(pairs))
 
 
 def place_category_shares(responses: DataFrame, categories: DataFrame) -> DataFrame:
-    return category_shares(place_venues(responses), categories, group_vocabulary(categories))
+    """Share of each place's venue rows per category group, zero filled."""
+    vocabulary = group_vocabulary(categories)
+    return group_shares(profiles(flatten_venues(responses), categories, vocabulary), vocabulary).select(
+        "place", "cat_group", "share")
 
 
 def place_category_shares_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -204,32 +219,14 @@ def place_category_shares_from_tables(spark: SparkSession, root: str) -> DataFra
     return place_category_shares(t.venue_responses, t.venue_categories)
 
 
-def profiles(shares: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One row per place: ``vector`` (shares in vocabulary order) and
-    ``ranked`` (groups by share descending, ties by name)."""
-    index = {g: i for i, g in enumerate(vocabulary)}
-    idx = F.create_map(*[x for g in vocabulary for x in (F.lit(g), F.lit(index[g]))])
-    per_place = shares.groupBy("place").agg(
-        F.collect_list(F.struct(idx[F.col("cat_group")].alias("i"), F.col("share").alias("s"),
-                                F.col("cat_group").alias("g"))).alias("cells"))
-    by_index = F.array_sort(F.col("cells"), lambda a, b: a["i"] - b["i"])
-    by_share = F.array_sort(F.col("cells"), lambda a, b: F.when(a["s"] > b["s"], F.lit(-1))
-                            .when(a["s"] < b["s"], F.lit(1))
-                            .when(a["g"] < b["g"], F.lit(-1))
-                            .when(a["g"] > b["g"], F.lit(1)).otherwise(F.lit(0)))
-    return per_place.select("place",
-                            F.transform(by_index, lambda c: c["s"]).alias("vector"),
-                            F.transform(by_share, lambda c: c["g"]).alias("ranked"))
-
-
 def rank_columns(ranked: str, n: int) -> list:
     return [F.get(F.col(ranked), i).alias(f"rank_{i + 1}") for i in range(n)]
 
 
 def place_top_categories(responses: DataFrame, categories: DataFrame) -> DataFrame:
     vocabulary = group_vocabulary(categories)
-    shares = category_shares(place_venues(responses), categories, vocabulary)
-    return profiles(shares, vocabulary).select("place", *rank_columns("ranked", len(vocabulary)))
+    return profiles(flatten_venues(responses), categories, vocabulary).select(
+        "place", *rank_columns("ranked", len(vocabulary)))
 
 
 def place_top_categories_from_tables(spark: SparkSession, root: str) -> DataFrame:

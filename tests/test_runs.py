@@ -66,6 +66,20 @@ def test_segment_places_combines_its_parts(spark, mid_root):
     assert _partition(dense) == _partition([(r.place, r.k_label) for r in alone])
 
 
+def test_segment_profiles_describe_every_place(spark, mid_root):
+    t = Tables(spark, mid_root)
+    got = segments.segment_profiles(t.venue_responses, t.venue_categories).collect()
+    shares = venues.place_category_shares(t.venue_responses, t.venue_categories)
+    for want in shares.groupBy("cat_group").agg(F.count("*").alias("n"), F.sum("share").alias("total")).collect():
+        rows = [r for r in got if r.cat_group == want.cat_group]
+        assert sum(r.places for r in rows) == want.n
+        assert abs(sum(r.places * r.mean_share for r in rows) - want.total) < 1e-6
+    for label in {r.k_label for r in got}:
+        ranked = sorted((r for r in got if r.k_label == label), key=lambda r: r.position)
+        assert [r.position for r in ranked] == list(range(1, len(ranked) + 1))
+        assert ranked == sorted(ranked, key=lambda r: (-round(r.mean_share, 9), r.cat_group))
+
+
 def test_place_study_attaches_cleaned_coordinates(spark, mid_root, tmp_path):
     t = Tables(spark, mid_root)
     got = {r.place: r for r in segments.place_segmentation_run(

@@ -213,6 +213,23 @@ def test_price_ingest_resumes_without_reapplying(spark, small_root, tmp_path):
     assert _spark_rows(prices.ingested_rows(spark, out)) == want
 
 
+def test_a_landing_day_may_arrive_in_several_batches(spark, tmp_path):
+    # A made-up feed: the second file brings a better bar and an older day, both landed on the first file's day.
+    def bar(day, high, landed):
+        return ("T", dt.date(2024, 1, day), 1.0, high, 1.0, 1.0, 1.0, 10.0, dt.datetime(2024, 1, landed, 12))
+
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    tickers = spark.createDataFrame([("T", "N", 1, None, None)], SCHEMAS["ticker_list"])
+    history = spark.createDataFrame([], SCHEMAS["price_history"])
+    files = [[bar(3, 5.0, 8)], [bar(3, 6.0, 8), bar(2, 4.0, 8)], [bar(2, 9.0, 9), bar(4, 7.0, 9)]]
+    found = []
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMAS["price_bars"]).coalesce(1).write.mode("append").parquet(landed)
+        got = prices.ingest_landed_files(landed, tickers, history, out)
+        found.append(sorted((r.date.day, r.high) for r in got.collect()))
+    assert found == [[(3, 5.0)], [(2, 4.0), (3, 6.0)], [(2, 4.0), (3, 6.0), (4, 7.0)]]
+
+
 # ---------------------------------------------------------------- nightly backup
 
 def test_sensor_backup_run_reports_and_is_idempotent(spark, small_root, tmp_path):

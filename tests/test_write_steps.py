@@ -8,6 +8,7 @@ import pytest
 
 from hearth.plans.markets import prices, studies
 from hearth.plans.sensors import archive, audits, rollups
+from hearth.plans.snapshots import attributes
 from hearth.sources.sinks import read_batches, read_versioned, replace_days
 from hearth.sources.tables import SCHEMAS, Tables
 
@@ -15,7 +16,8 @@ from hearth.sources.tables import SCHEMAS, Tables
 @pytest.mark.parametrize("job", [
     prices.price_backfill_from_tables, prices.price_history_merge_from_tables,
     prices.daily_quote_append_from_tables, rollups.daily_runtime_rollup_from_tables,
-    rollups.hourly_temperature_rollup_from_tables])
+    rollups.hourly_temperature_rollup_from_tables, attributes.stock_info_snapshot_from_tables,
+    attributes.fund_info_snapshot_from_tables])
 def test_appending_twice_adds_nothing(spark, small_root, tmp_path, job):
     out = str(tmp_path / "table")
     assert job(spark, small_root, out).count() > 0
