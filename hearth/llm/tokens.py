@@ -22,7 +22,9 @@ from hearth.llm.words import hash_words, text_bytes
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Texts are encoded in slices of about so many bytes.
 ENCODE_BYTES = 4 << 20
-_MOST_PIECES = 4_000_000
+_MOST_PIECES = 2_000_000
+#: The tokenizer's results take far more memory than the ids kept of them.
+_PIECES_AT_ONCE = 4_096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(0x09, 0x0E), 0x20]] = True
@@ -114,10 +116,15 @@ class TextEncoder:
         if new.any():
             text = data.tobytes()
             pieces = [text[a:b].decode() for a, b in zip(starts[new].tolist(), stops[new].tolist())]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            numbers = len(self.ends) - 1 + np.arange(len(ids))
-            self.ids = np.concatenate([self.ids, np.fromiter((k for x in ids for k in x), np.uint16)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
+            numbers = len(self.ends) - 1 + np.arange(len(pieces))
+            ids, sizes = [self.ids], []
+            for k in range(0, len(pieces), _PIECES_AT_ONCE):
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[k:k + _PIECES_AT_ONCE],
+                                                                         add_special_tokens=False)]
+                ids.append(np.fromiter((i for x in found for i in x), np.uint16))
+                sizes += map(len, found)
+            self.ids = np.concatenate(ids)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
             self.numbers = np.insert(self.numbers, at[new], numbers)
             self.hashes = np.insert(self.hashes, at[new], hashes[new])
             at = np.searchsorted(self.hashes, hashes)
