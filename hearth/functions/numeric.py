@@ -31,12 +31,6 @@ def unsigned_within_0_150(text: ColumnOrName) -> Column:
     return F.coalesce(_col(text).rlike(_ZERO_TO_150), F.lit(False))
 
 
-def to_decimal(text: ColumnOrName, strict: bool = False) -> Column:
-    """Text to DECIMAL(28,18); unparsable text gives NULL unless ``strict``."""
-    c = _col(text)
-    return c.cast(EXACT) if strict else c.try_cast(EXACT)
-
-
 def nan_to_null(x: ColumnOrName) -> Column:
     c = _col(x)
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)

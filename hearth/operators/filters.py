@@ -20,10 +20,6 @@ def is_sentinel(state: ColumnOrName, sentinels: Iterable[str] = STATE_SENTINELS)
     return c.isNull() | c.isin(list(sentinels))
 
 
-def drop_sentinels(df: DataFrame, col: str, sentinels: Iterable[str] = STATE_SENTINELS) -> DataFrame:
-    return df.where(~is_sentinel(col, sentinels))
-
-
 def not_equal_keep_null(col: ColumnOrName, values: Iterable) -> Column:
     """AND of ``!=`` tests that keeps missing values (as a pandas mask does)."""
     cond = F.lit(True)
@@ -32,14 +28,6 @@ def not_equal_keep_null(col: ColumnOrName, values: Iterable) -> Column:
     return cond
 
 
-def filter_excluding(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    return df.where(not_equal_keep_null(col, values))
-
-
 def outside_allow_list(col: ColumnOrName, allowed: Iterable) -> Column:
     """True when the value is missing or not in ``allowed``."""
     return ~F.coalesce(_col(col).isin(list(allowed)), F.lit(False))
-
-
-def audit_not_in(df: DataFrame, col: str, allowed: Iterable) -> DataFrame:
-    return df.where(outside_allow_list(col, allowed))

@@ -15,21 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Largest literal list we turn into a broadcast lookup table.
-MAX_LITERAL_ROWS = 100_000
+# Up to this many rows a lookup table is broadcast; a longer one is joined by
+# whatever way Spark picks from its size.
+BROADCAST_ROWS = 100_000
 
 
 def literal_table(spark: SparkSession, rows: Sequence, schema: str | StructType) -> DataFrame:
-    """A lookup table from a caller-supplied list, broadcast because its size
-    is the length of that list."""
-    if len(rows) > MAX_LITERAL_ROWS:
-        raise ValueError(f"literal table of {len(rows)} rows exceeds {MAX_LITERAL_ROWS}")
-    return F.broadcast(spark.createDataFrame(list(rows), schema))
+    """A lookup table from a caller-supplied list, whose length is its size."""
+    return bounded_broadcast(spark.createDataFrame(list(rows), schema), len(rows))
 
 
 def bounded_broadcast(df: DataFrame, bound: int) -> DataFrame:
-    """Broadcast a side whose row count is known to be at most ``bound``."""
-    if bound > MAX_LITERAL_ROWS:
+    """Broadcast a side whose row count is known to be at most ``bound``, if
+    that is few enough."""
+    if bound > BROADCAST_ROWS:
         return df
     return F.broadcast(df)
 

@@ -28,20 +28,3 @@ def pivot_mean(long: DataFrame, index: Sequence[str], field_col: str, value_col:
     where ``pivot`` would plan two."""
     aggs = [F.avg(F.when(F.col(field_col) == F.lit(f), F.col(value_col))).alias(f) for f in fields]
     return long.groupBy(*index).agg(*aggs)
-
-
-def json_object_rows(df: DataFrame, payload: str, key_col: str = "info_item",
-                     value_col: str = "value") -> DataFrame:
-    """One row per top-level key of a JSON-object text column. Values come back
-    as text: strings unquoted, JSON null as NULL, everything else as JSON.
-    Rows whose payload is not a JSON object give nothing."""
-    as_map = F.from_json(F.col(payload), "map<string,string>")
-    others = [c for c in df.columns if c != payload]
-    return (df.select(*others, F.explode(as_map).alias(key_col, value_col)))
-
-
-def ranks_to_columns(df: DataFrame, ranked: str, n: int, prefix: str = "rank_") -> DataFrame:
-    """Spread the first ``n`` items of an array column over columns
-    ``rank_1`` .. ``rank_n`` (NULL past the end)."""
-    others = [c for c in df.columns if c != ranked]
-    return df.select(*others, *[F.get(F.col(ranked), i).alias(f"{prefix}{i + 1}") for i in range(n)])

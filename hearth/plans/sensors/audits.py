@@ -4,13 +4,15 @@ replayed states, states that arrived behind the backup marks, entity labels.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.numeric import EXACT
 from hearth.functions.text import location_code, nth_token, title_case
 from hearth.operators.joins import literal_table
-from hearth.plans.sensors.readings import (RUNTIME_IDS, TEMPERATURE_IDS, newest,
+from hearth.plans.sensors.readings import (RUNTIME_IDS, TEMPERATURE_IDS, in_days, newest,
                                            rejection_reason, with_local_day)
 from hearth.session import fresh_folder
 from hearth.sources.sinks import add_batch
@@ -112,6 +114,10 @@ def late_state_audit(states: DataFrame, runtime_history: DataFrame,
     ids = [i for i, _ in marks]
     keyed = with_local_day(states.select("state_id", "metadata_id", "last_updated_ts")
                                  .where(F.col("metadata_id").isin(ids)), tz)
+    newest_mark = max((m for _, m in marks if m), default=None)
+    if newest_mark:
+        # Lets the scan skip what was logged after both marks.
+        keyed = in_days(keyed, None, newest_mark + dt.timedelta(days=1))
     return (keyed.join(mark_table, "metadata_id", "inner")
                  .where(F.col("day") <= F.col("mark"))
                  .groupBy("metadata_id", "day", "mark")
