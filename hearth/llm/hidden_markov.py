@@ -1,24 +1,19 @@
 """Scoring texts with a hidden Markov language model.
 
-Words are drawn from latent states. A state emits one of a fixed number of
-symbols: each of the most frequent words is a symbol of its own, and all other
-words share symbols by their length. Given its symbol, a word comes with its
-smoothed share of the corpus counts. So
-
-    log P(text) = log P(its symbols) + sum of log P(word | its symbol)
-
-where the first part is the scaled forward recursion over the whole text.
+Words are drawn from latent states. Every word of the training texts has its own
+expected count in each state; a word that they lack is drawn by its length.
 
 Texts travel as packed shards of a few million words: ``pack`` numbers each
-shard's words, ``count_words`` adds up every word over all shards, ``code``
-hands the counts back to the shards, ``train`` repeats Baum-Welch (tasks return
-expected counts, their sum gives the next model) and ``log_likelihoods`` runs
-the forward recursion.
+shard's words, ``count_words`` adds up every word over all shards and ``code``
+hands the counts back to the shards. ``train`` repeats Baum-Welch: shards return
+their words' expected counts by state, which are summed in buckets of word hashes
+and handed back for the next round, so no task ever holds the whole vocabulary.
+``log_likelihoods`` runs the forward recursion over whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +27,6 @@ from hearth.llm.tables import written
 from hearth.llm.words import SPACED, find_words, slices
 
 STATES = 6
-OWN_SYMBOLS = 1000
 SHAPES = 24
 ROUNDS = 4
 SMOOTHING = 0.1
@@ -87,9 +81,9 @@ def pack(docs: DataFrame, id_col: str, text_col: str, held_out: int) -> DataFram
 
 
 def count_words(shards: DataFrame) -> DataFrame:
-    """Adds up the words of all shards. One row per shard and bucket of hashes
-    has the corpus ``counts`` of the shard's words there; one of each bucket's
-    rows also has its most frequent words and its totals by shape."""
+    """Adds up the words of all shards. One row per shard and bucket of hashes has
+    the shard's words there: their ``places`` among the bucket's words and corpus
+    ``counts``. One of each bucket's rows also has its ``tokens`` and ``known`` words."""
     words = shards.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
     buckets = words // 8 // _BUCKET_WORDS + 1
     width = (1 << 64) // buckets + 1
@@ -103,108 +97,51 @@ def count_words(shards: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column("shard")[k].as_py()] * buckets), pa.array(np.arange(buckets)),
                      *(_packed(np.split(_unpacked(batch.column(c)[k], kind), cuts), kind)
-                       for c, kind in (("hashes", np.uint64), ("shapes", np.int8), ("seen", np.int64)))],
-                    ["shard", "bucket", "hashes", "shapes", "seen"])
+                       for c, kind in (("hashes", np.uint64), ("seen", np.int64)))],
+                    ["shard", "bucket", "hashes", "seen"])
 
     def add(table: pa.Table) -> pa.Table:
         parts = [_unpacked(x, np.uint64) for x in table["hashes"]]
         word, distinct = pd.factorize(np.concatenate(parts))
-        counts, shapes = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+        counts = np.zeros(len(distinct), np.int64)
         np.add.at(counts, word, np.concatenate([_unpacked(x, np.int64) for x in table["seen"]]))
-        shapes[word] = np.concatenate([_unpacked(x, np.int8) for x in table["shapes"]])
-        top = np.lexsort([distinct, -counts])[:OWN_SYMBOLS]
-        frequent = [{"hash": h, "shape": s, "count": c} for h, s, c in zip(
-            distinct[top].view(np.int64).tolist(), shapes[top].tolist(), counts[top].tolist()) if c]
-        totals = [{"shape": s, "count": int(counts[shapes == s].sum()), "words": int((counts[shapes == s] > 0).sum())}
-                  for s in range(SHAPES)]
-        rest = [[]] * (len(table) - 1)
-        kind = pa.struct([("hash", pa.int64()), ("shape", pa.int64()), ("count", pa.int64())])
-        total = pa.struct([("shape", pa.int64()), ("count", pa.int64()), ("words", pa.int64())])
+        places, rest = np.split(word, np.cumsum([len(x) for x in parts])[:-1]), [0] * (len(table) - 1)
         return pa.table({
-            "shard": table["shard"], "bucket": table["bucket"],
-            "counts": _packed(np.split(counts[word], np.cumsum([len(x) for x in parts])[:-1]), np.int64),
-            "frequent": pa.array([frequent, *rest], pa.list_(kind)), "totals": pa.array([totals, *rest], pa.list_(total))})
+            "shard": table["shard"], "bucket": table["bucket"], "places": _packed(places, np.int32),
+            "counts": _packed([counts[x] for x in places], np.int64),
+            "tokens": pa.array([int(counts.sum()), *rest]), "known": pa.array([int((counts > 0).sum()), *rest])})
 
-    dealt = shards.select("shard", "hashes", "shapes", "seen").mapInArrow(
-        deal, "shard long, bucket long, hashes binary, shapes binary, seen binary")
+    dealt = shards.select("shard", "hashes", "seen").mapInArrow(
+        deal, "shard long, bucket long, hashes binary, seen binary")
     return written(dealt.groupBy("bucket").applyInArrow(
-        add, "shard long, bucket long, counts binary, frequent array<struct<hash:long, shape:long, count:long>>, "
-             "totals array<struct<shape:long, count:long, words:long>>"), "word-counts")
+        add, "shard long, bucket long, places binary, counts binary, tokens long, known long"), "word-counts")
 
 
-@dataclass
-class Lexicon:
-    """The words with symbols of their own (by hash) and the totals of the rest
-    by shape; ``tokens`` and ``words`` count the whole training corpus."""
-
-    hashes: np.ndarray
-    symbols: np.ndarray
-    own_count: np.ndarray
-    rest_count: np.ndarray
-    rest_words: np.ndarray
-    tokens: int
-    words: int
-
-    @classmethod
-    def of(cls, counted: DataFrame) -> Lexicon:
-        top = (counted.select(F.inline("frequent")).orderBy(F.desc("count"), "hash").limit(OWN_SYMBOLS).toPandas())
-        totals = np.zeros((2, SHAPES), np.int64)
-        for shape, count, words in (counted.select(F.inline("totals")).groupBy("shape")
-                                    .agg(F.sum("count"), F.sum("words")).collect()):
-            totals[:, shape] = count, words
-        hashes, shapes = top["hash"].to_numpy(np.int64).view(np.uint64), top["shape"].to_numpy(np.int64)
-        rest = totals - [np.bincount(shapes, top["count"].to_numpy(np.int64), SHAPES).astype(np.int64),
-                         np.bincount(shapes, minlength=SHAPES)]
-        order = np.argsort(hashes)
-        return cls(hashes[order], order, top["count"].to_numpy(np.int64), rest[0], rest[1], int(totals[0].sum()), int(totals[1].sum()))
-
-    def shares(self) -> np.ndarray:
-        """Each symbol's smoothed share of the training tokens."""
-        counts = np.concatenate([self.rest_count, self.own_count]) + SMOOTHING
-        return counts / counts.sum()
-
-    def symbols_of(self, hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
-        """Own symbols from ``SHAPES`` up; below it, the shape."""
-        if not len(self.hashes):
-            return shapes.astype(np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, SHAPES + self.symbols[at], shapes)
-
-
-def code(shards: DataFrame, counted: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Shards with their texts as symbols, and per document the base score, the
-    number of known tokens and the log10 probability of its words given their
-    symbols."""
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols = [lexicon.symbols_of(_unpacked(h, np.uint64), _unpacked(s, np.int8))
-                       for h, s in zip(batch.column("hashes"), batch.column("shapes"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], _packed(symbols, np.int16)],
-                                             ["shard", "ids", "held_out", "sizes", "words", "symbols"])
+def code(shards: DataFrame, counted: DataFrame, tokens: int, known: int) -> DataFrame:
+    """Shards with their words' corpus counts and places (``cuts`` has the number of
+    words in each bucket), and per document the base score and the number of known
+    tokens. ``tokens`` and ``known`` words are those of the training texts."""
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("bucket")
+        places = [_unpacked(x, np.int32) for x in right["places"]]
         counts = np.concatenate([_unpacked(x, np.int64) for x in right["counts"]])
-        symbols = _unpacked(left["symbols"][0], np.int16)
         words, sizes = _unpacked(left["words"][0], np.int32), _unpacked(left["sizes"][0], np.int64)
         first = np.cumsum(sizes) - sizes
-        base = np.log10((counts + SMOOTHING) / (lexicon.tokens + SMOOTHING * (lexicon.words + 1)))
-        shape = np.minimum(symbols, SHAPES - 1)
-        given = np.where(symbols >= SHAPES, 0.0, np.log10(
-            (counts + SMOOTHING) / (lexicon.rest_count[shape] + SMOOTHING * (lexicon.rest_words[shape] + 1))))
-        sums = [np.add.reduceat(x[words], first) for x in (base, (counts > 0).astype(np.int64), given)]
+        base = np.log10((counts + SMOOTHING) / (tokens + SMOOTHING * (known + 1)))
+        sums = [np.add.reduceat(x[words], first) for x in (base, (counts > 0).astype(np.int64))]
         return pa.table({
-            **{c: left[c] for c in ("ids", "held_out", "sizes")}, "symbols": _packed([symbols[words]], np.int16),
-            "base": _packed(sums[:1], np.float64), "known": _packed(sums[1:2], np.int64),
-            "given": _packed(sums[2:], np.float64)})
+            **{c: left[c] for c in ("shard", "ids", "held_out", "sizes", "words", "shapes")},
+            "draws": _packed([_unpacked(left["hashes"][0], np.uint64) >> np.uint64(48)], np.uint16),
+            "counts": _packed([counts], np.int64), "places": _packed([np.concatenate(places)], np.int32),
+            "cuts": _packed([np.array([len(x) for x in places])], np.int64),
+            "base": _packed(sums[:1], np.float64), "seen": _packed(sums[1:], np.int64)})
 
-    fields = {f.name: f.dataType.simpleString() for f in shards.schema.fields}
-    named = shards.select("shard", "ids", "held_out", "sizes", "words", "hashes", "shapes").mapInArrow(
-        name, f"shard long, ids {fields['ids']}, held_out array<boolean>, sizes binary, words binary, symbols binary")
-    return written(named.groupBy("shard").cogroup(counted.select("shard", "bucket", "counts").groupBy("shard"))
-                   .applyInArrow(meet, f"ids {fields['ids']}, held_out array<boolean>, sizes binary, symbols binary, "
-                                       "base binary, known binary, given binary"), "coded")
+    ids = shards.schema["ids"].dataType.simpleString()
+    return written(shards.drop("seen").groupBy("shard").cogroup(
+        counted.select("shard", "bucket", "places", "counts").groupBy("shard")).applyInArrow(
+        meet, f"shard long, ids {ids}, held_out array<boolean>, sizes binary, words binary, shapes binary, "
+              "draws binary, counts binary, places binary, cuts binary, base binary, seen binary"), "coded")
 
 
 @dataclass
@@ -264,33 +201,107 @@ def expected_counts(model: Model, cut: np.ndarray) -> np.ndarray:
     return np.concatenate([start, (move * model.move).ravel(), out[:, :n_symbols].ravel()])
 
 
-def train(coded: DataFrame, shares: np.ndarray, rounds: int = ROUNDS, seed: int = 11) -> Model:
-    """Baum-Welch over the training texts, in stretches of ``STRETCH`` tokens;
-    ``shares`` are the symbols' shares of the corpus."""
-    n_symbols = len(shares)
-    # States begin as random variations of the corpus's symbols that tend to stay.
-    random, size = np.random.default_rng(seed), STATES * (1 + STATES + n_symbols)
+@dataclass
+class States:
+    """What all shards share of a model: the chances to start and move, and by state
+    the expected tokens and the expected share of each length among the known words."""
+
+    start: np.ndarray
+    move: np.ndarray
+    tokens: np.ndarray
+    lengths: np.ndarray
+    known: int
+
+    @classmethod
+    def from_sums(cls, sums: np.ndarray, known: int) -> States:
+        k = STATES
+        start, move, tokens, lengths = np.split(sums, np.cumsum([k, k * k, k]))
+        chances = Model.from_counts(np.concatenate([start, move, lengths]))
+        return cls(chances.start, chances.move, tokens, chances.emit, known)
+
+    def model(self, expected: np.ndarray, counts: np.ndarray, shapes: np.ndarray) -> Model:
+        """The model of a shard's words from their ``expected`` counts by state. Over
+        all known words and the lengths of unknown ones, each state's chances add up to 1."""
+        extra = SMOOTHING * (self.tokens + SMOOTHING) / (self.tokens + SMOOTHING).sum()
+        emit = np.where(counts > 0, expected + extra[:, None], (extra * SHAPES)[:, None] * self.lengths[:, shapes])
+        return Model(self.start, self.move, emit / (self.tokens + extra * (self.known + SHAPES))[:, None])
+
+
+def first_model(counts: np.ndarray, shapes: np.ndarray, draws: np.ndarray, seed: int) -> Model:
+    """States begin as random variations of the corpus's words that tend to stay. A
+    word's variation follows from its hash and is the same in every shard."""
+    vary = np.random.default_rng(seed).exponential(size=(STATES, 1 << 16))
     stay = np.full((STATES, STATES), 0.1 / (STATES - 1)) + (0.9 - 0.1 / (STATES - 1)) * np.eye(STATES)
-    emit = shares * random.exponential(size=(STATES, n_symbols))
-    model = Model(np.full(STATES, 1 / STATES), stay, emit / emit.sum(axis=1, keepdims=True))
+    return Model(np.full(STATES, 1 / STATES), stay, (counts + SMOOTHING) * vary[:, draws])
+
+
+def _word_model(shard: pa.Table, handed: pa.Table, states: States) -> Model:
+    parts = [_unpacked(x, np.float32).reshape(STATES, -1) for x in handed.sort_by("bucket")["expected"]]
+    return states.model(np.hstack(parts), _unpacked(shard["counts"][0], np.int64), _unpacked(shard["shapes"][0], np.int8))
+
+
+def _tally(shard: pa.Table, model: Model) -> pa.Table:
+    """One row per bucket with the shard's expected counts of its words by state;
+    the first also has the ``sums`` that make ``States``."""
+    k, sizes = STATES, _unpacked(shard["sizes"][0], np.int64)
+    cut, text, _ = _stretches(_unpacked(shard["words"][0], np.int32), sizes)
+    held = shard["held_out"][0].values.to_numpy(zero_copy_only=False)
+    chances, expected = np.split(expected_counts(model, cut[~held[text]]), [k + k * k])
+    expected = expected.reshape(k, -1)
+    # Each known word counts once, however frequent: words yet unknown are like the rare ones.
+    once = expected / np.maximum(_unpacked(shard["counts"][0], np.int64), 1)
+    lengths = [np.bincount(_unpacked(shard["shapes"][0], np.int8), x, SHAPES) for x in once]
+    sums = np.concatenate([chances, expected.sum(axis=1), *lengths])
+    cuts = np.cumsum(_unpacked(shard["cuts"][0], np.int64))[:-1]
+    return pa.table({
+        "shard": pa.array([shard["shard"][0].as_py()] * (len(cuts) + 1)), "bucket": pa.array(np.arange(len(cuts) + 1)),
+        "places": _packed(np.split(_unpacked(shard["places"][0], np.int32), cuts), np.int32),
+        "expected": _packed(np.split(expected, cuts, axis=1), np.float32),
+        "sums": pa.array([sums.tolist(), *[[]] * len(cuts)], pa.list_(pa.float64()))})
+
+
+def _handed_back(tallies: DataFrame) -> DataFrame:
+    """The expected counts summed over all shards, for each shard's words."""
+
+    def add(table: pa.Table) -> pa.Table:
+        places = [_unpacked(x, np.int32) for x in table["places"]]
+        total = np.zeros((STATES, 1 + max(x.max(initial=0) for x in places)))
+        for place, part in zip(places, table["expected"]):
+            total[:, place] += _unpacked(part, np.float32).reshape(STATES, -1)  # a shard has a word once
+        return pa.table({"shard": table["shard"], "bucket": table["bucket"],
+                         "expected": _packed([total[:, x] for x in places], np.float32)})
+
+    return (tallies.select("shard", "bucket", "places", "expected").groupBy("bucket")
+            .applyInArrow(add, "shard long, bucket long, expected binary").groupBy("shard"))
+
+
+def train(coded: DataFrame, known: int, rounds: int = ROUNDS, seed: int = 11) -> tuple[States, DataFrame]:
+    """Baum-Welch over the training texts, in stretches of ``STRETCH`` tokens. Returns
+    what all shards share and the last round's expected counts of their words."""
+    schema = "shard long, bucket long, places binary, expected binary, sums array<double>"
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                shard = pa.Table.from_batches([batch.slice(k, 1)])
+                model = first_model(*(_unpacked(shard[c][0], kind) for c, kind in (
+                    ("counts", np.int64), ("shapes", np.int8), ("draws", np.uint16))), seed)
+                yield from _tally(shard, model).to_batches()
+
+    def again(states: States) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return lambda shard, handed: _tally(shard, _word_model(shard, handed, states))
+
+    texts = coded.drop("ids", "base", "seen")
+    step = texts.mapInArrow(begin, schema)
     for _ in range(rounds):
-        def count(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size)
-            for batch in batches:
-                for k in range(len(batch)):
-                    sizes = _unpacked(batch.column("sizes")[k], np.int64)
-                    cut, text, _ = _stretches(_unpacked(batch.column("symbols")[k], np.int16), sizes)
-                    held = batch.column("held_out")[k].values.to_numpy(zero_copy_only=False)
-                    total += expected_counts(model, cut[~held[text]])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["counts"])
-
-        sums = (coded.select("sizes", "symbols", "held_out").mapInArrow(count, "counts array<double>")
-                .select(F.posexplode("counts").alias("place", "value")).groupBy("place").agg(F.sum("value")).collect())
-        counts = np.zeros(size)
-        for place, value in sums:
-            counts[place] = value
-        model = Model.from_counts(counts)
-    return model
+        tallies = written(step, "expected-counts")
+        sums = np.zeros(STATES * (2 + STATES + SHAPES))
+        for place, value in (tallies.select(F.posexplode("sums").alias("place", "value"))
+                             .groupBy("place").agg(F.sum("value")).collect()):
+            sums[place] = value
+        states = States.from_sums(sums, known)
+        step = texts.groupBy("shard").cogroup(_handed_back(tallies)).applyInArrow(again(states), schema)
+    return states, tallies
 
 
 def log_likelihoods(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -344,25 +355,23 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     shards = written(pack(docs, id_col, text_col, held_out), "shards")
     counted = count_words(shards)
-    lexicon = Lexicon.of(counted)
-    coded = code(shards, counted, lexicon)
-    model = train(coded, lexicon.shares(), rounds)
+    tokens, known = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("known")).first())
+    coded = code(shards, counted, tokens, known)
+    states, tallies = train(coded, known, rounds)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                sizes = _unpacked(batch.column("sizes")[k], np.int64)
-                likely = log_likelihoods(model, _unpacked(batch.column("symbols")[k], np.int16), sizes)
-                base, given = (_unpacked(batch.column(c)[k], np.float64) for c in ("base", "given"))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("ids")[k].values, batch.column("held_out")[k].values, pa.array(sizes),
-                     pa.array(_unpacked(batch.column("known")[k], np.int64)),
-                     pa.array(np.full(len(sizes), lexicon.tokens)), pa.array(base), pa.array(likely + given)],
-                    ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    def score(shard: pa.Table, handed: pa.Table) -> pa.Table:
+        sizes = _unpacked(shard["sizes"][0], np.int64)
+        likely = log_likelihoods(_word_model(shard, handed, states), _unpacked(shard["words"][0], np.int32), sizes)
+        return pa.table({
+            "id": shard["ids"][0].values, "held_out": shard["held_out"][0].values,
+            "n_tokens": sizes, "n_known": _unpacked(shard["seen"][0], np.int64),
+            "train_tokens": np.full(len(sizes), tokens), "base_score": _unpacked(shard["base"][0], np.float64),
+            "score": likely})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return coded.mapInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                   "base_score double, score double").withColumnRenamed("id", id_col)
+    return (coded.drop("draws", "places", "cuts").groupBy("shard").cogroup(_handed_back(tallies))
+            .applyInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                 "base_score double, score double").withColumnRenamed("id", id_col))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

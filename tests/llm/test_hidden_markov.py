@@ -67,3 +67,12 @@ def test_scores(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert text_scores(documents(spark, [])).count() == 0
+
+
+def test_rare_words_of_equal_length_tell_topics_apart(spark):
+    r = np.random.default_rng(4)
+    common = [f"c{k:04}" for k in range(1100)]  # made-up words, each more frequent than any topic's
+    topics = [[f"{t}{k:04}" for k in range(300)] for t in "xy"]
+    texts = [" ".join(common)] * 60 + [" ".join(r.choice(topics[k % 2], 60)) for k in range(600)]
+    rows = [x for x in text_scores(documents(spark, texts)).collect() if x.doc_id >= 60 and x.held_out]
+    assert sum(x.score - x.base_score for x in rows) > 25 * len(rows)
