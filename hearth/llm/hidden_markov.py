@@ -171,8 +171,55 @@ def _stretches(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return np.where(step < left[:, None], symbols[at], -1), text, number
 
 
-def expected_counts(model: Model, cut: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of symbol rows: of starting states, moves and emissions."""
+def _products(model: Model, cut: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward recursion of each stretch as a matrix, entry j, i for coming from
+    state i to j and seeing the symbols, and the log10 of what it was scaled by."""
+    k = STATES
+    emit = np.hstack([model.emit, np.ones((k, 1))])
+    products, logs = np.empty((k, k, len(cut))), np.zeros(len(cut))
+    for first in range(0, len(cut), _TOGETHER):
+        rows = slice(first, first + _TOGETHER)
+        steps, begins = np.ascontiguousarray(cut[rows].T), number[rows] == 0
+        n = len(begins)
+        # ahead[j, i] is the chance to come from state i to j and see the symbols.
+        ahead = np.repeat(np.eye(k)[:, :, None], n, axis=2)
+        for t, symbol in enumerate(steps):
+            moved = (model.move.T @ ahead.reshape(k, -1)).reshape(k, k, n)
+            if t == 0:
+                moved[:, :, begins] = model.start[:, None, None]
+            moved *= emit[:, None, symbol]
+            scale = moved.max(axis=(0, 1))
+            moved /= scale
+            ended = symbol < 0
+            if ended.any():
+                moved[:, :, ended], scale[ended] = ahead[:, :, ended], 1
+            ahead = moved
+            logs[rows] += np.log10(scale)
+        products[:, :, rows] = ahead
+    return products, logs
+
+
+def _messages(products: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch, the chances of states just before it, and by its last state
+    the chance (up to scale) of what follows in its text."""
+    k, n = len(products), len(number)
+    before, after = np.full((k, n), 1 / k), np.ones((k, n))
+    order = np.argsort(number, kind="stable")
+    levels = np.split(order, np.searchsorted(number[order], np.arange(1, number.max(initial=0) + 1)))[1:]
+    for rows in levels:
+        now = np.einsum("in,jin->jn", before[:, rows - 1], products[:, :, rows - 1])
+        before[:, rows] = now / now.sum(axis=0)
+    for rows in reversed(levels):
+        now = np.einsum("jn,jin->in", after[:, rows], products[:, :, rows])
+        after[:, rows - 1] = now / now.sum(axis=0)
+    return before, after
+
+
+def expected_counts(model: Model, cut: np.ndarray, number: np.ndarray | None = None) -> np.ndarray:
+    """Baum-Welch counts of symbol rows: of starting states, moves and emissions.
+    Rows are texts, or stretches in order with their ``number`` in their text."""
+    number = np.zeros(len(cut), np.int64) if number is None else number
+    before, behind = _messages(_products(model, cut, number)[0], number)
     k, n_symbols = STATES, model.emit.shape[1]
     emit = np.hstack([model.emit, np.ones((k, 1))])  # -1 picks the last column
     start, move, out = np.zeros(k), np.zeros((k, k)), np.zeros((k, n_symbols + 1))
@@ -180,22 +227,25 @@ def expected_counts(model: Model, cut: np.ndarray) -> np.ndarray:
         # States come first and rows last, so that every step works on whole vectors.
         symbols = np.ascontiguousarray(cut[first:first + _TOGETHER].T)
         live = symbols >= 0
+        rows = slice(first, first + _TOGETHER)
+        begins, come = number[rows] == 0, before[:, rows]
         seen = [emit[:, x] for x in symbols]
         ahead = np.empty((len(symbols), *seen[0].shape))
         for t, x in enumerate(seen):
-            np.multiply(model.move.T @ ahead[t - 1] if t else model.start[:, None], x, out=ahead[t])
+            np.multiply(model.move.T @ ahead[t - 1] if t else np.where(begins, model.start[:, None], model.move.T @ come),
+                        x, out=ahead[t])
             ahead[t] /= ahead[t].sum(axis=0)
-        here, back = np.empty_like(ahead), np.ones_like(seen[0])
+        here, back = np.empty_like(ahead), behind[:, rows]
         for t in range(len(symbols) - 1, -1, -1):
             np.multiply(ahead[t], back, out=here[t])
             here[t] *= live[t] / here[t].sum(axis=0)
-            if t:
-                after = seen[t] * back
-                after *= live[t] / ((model.move.T @ ahead[t - 1]) * after).sum(axis=0)
-                move += ahead[t - 1] @ after.T
-                back = model.move @ after
-                back += ~live[t]  # what lies behind a text's end says nothing
-        start += here[0].sum(axis=1)
+            last, moves = (ahead[t - 1], live[t]) if t else (come, live[t] & ~begins)
+            after = seen[t] * back
+            after *= moves / ((model.move.T @ last) * after).sum(axis=0)
+            move += last @ after.T
+            back = model.move @ after
+            back += ~live[t]  # what lies behind a text's end says nothing
+        start += here[0][:, begins].sum(axis=1)
         for state in range(k):
             out[state] += np.bincount(symbols.ravel() % (n_symbols + 1), here[:, state].ravel(), n_symbols + 1)
     return np.concatenate([start, (move * model.move).ravel(), out[:, :n_symbols].ravel()])
@@ -244,9 +294,10 @@ def _tally(shard: pa.Table, model: Model) -> pa.Table:
     """One row per bucket with the shard's expected counts of its words by state;
     the first also has the ``sums`` that make ``States``."""
     k, sizes = STATES, _unpacked(shard["sizes"][0], np.int64)
-    cut, text, _ = _stretches(_unpacked(shard["words"][0], np.int32), sizes)
+    cut, text, number = _stretches(_unpacked(shard["words"][0], np.int32), sizes)
     held = shard["held_out"][0].values.to_numpy(zero_copy_only=False)
-    chances, expected = np.split(expected_counts(model, cut[~held[text]]), [k + k * k])
+    learnt = ~held[text]
+    chances, expected = np.split(expected_counts(model, cut[learnt], number[learnt]), [k + k * k])
     expected = expected.reshape(k, -1)
     # Each known word counts once, however frequent: words yet unknown are like the rare ones.
     once = expected / np.maximum(_unpacked(shard["counts"][0], np.int64), 1)
@@ -276,8 +327,7 @@ def _handed_back(tallies: DataFrame) -> DataFrame:
 
 
 def train(coded: DataFrame, known: int, rounds: int = ROUNDS, seed: int = 11) -> tuple[States, DataFrame]:
-    """Baum-Welch over the training texts, in stretches of ``STRETCH`` tokens. Returns
-    what all shards share and the last round's expected counts of their words."""
+    """Baum-Welch over the whole training texts. Returns what all shards share and the last round's expected counts of their words."""
     schema = "shard long, bucket long, places binary, expected binary, sums array<double>"
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,27 +362,7 @@ def log_likelihoods(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.
     """
     k = STATES
     cut, text, number = _stretches(symbols, sizes)
-    emit = np.hstack([model.emit, np.ones((k, 1))])
-    products, logs = np.empty((k, k, len(cut))), np.zeros(len(cut))
-    for first in range(0, len(cut), _TOGETHER):
-        rows = slice(first, first + _TOGETHER)
-        steps, begins = np.ascontiguousarray(cut[rows].T), number[rows] == 0
-        n = len(begins)
-        # ahead[j, i] is the chance to come from state i to j and see the symbols.
-        ahead = np.repeat(np.eye(k)[:, :, None], n, axis=2)
-        for t, symbol in enumerate(steps):
-            moved = (model.move.T @ ahead.reshape(k, -1)).reshape(k, k, n)
-            if t == 0:
-                moved[:, :, begins] = model.start[:, None, None]
-            moved *= emit[:, None, symbol]
-            scale = moved.max(axis=(0, 1))
-            moved /= scale
-            ended = symbol < 0
-            if ended.any():
-                moved[:, :, ended], scale[ended] = ahead[:, :, ended], 1
-            ahead = moved
-            logs[rows] += np.log10(scale)
-        products[:, :, rows] = ahead
+    products, logs = _products(model, cut, number)
     out = np.bincount(text, logs, len(sizes))
     state = np.full((k, len(sizes)), 1 / k)
     order = np.argsort(number, kind="stable")

@@ -46,6 +46,14 @@ def test_expected_counts_match_all_paths():
     assert np.allclose(expected_counts(model, rows), np.concatenate([start, move.ravel(), emit.ravel()]))
 
 
+def test_expected_counts_carry_over_stretches():
+    model, r, sizes = random_model(5, 7), np.random.default_rng(6), np.array([1, 64, 65, 200, 130])
+    symbols = r.integers(0, 7, sizes.sum())
+    whole = sum(expected_counts(model, x[None]) for x in np.split(symbols, np.cumsum(sizes)[:-1]))
+    cut, _, number = hidden_markov._stretches(symbols, sizes)
+    assert np.allclose(expected_counts(model, cut, number), whole)
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(hidden_markov, "_BUCKET_WORDS", 50)  # several buckets of words
     two = ["ab cd ef gh ij".split(), "qr st uv wx yz".split()]  # two made-up languages
