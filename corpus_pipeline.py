@@ -5,6 +5,7 @@ folder. All but the last return documents with their columns unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth.llm.decontamination import decontaminate
 from hearth.llm.mixing import mix
@@ -20,10 +21,12 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id.
-    Documents without an id can't be told apart and stay."""
-    kept = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    """One document of each near-duplicate group, the one with the smallest id, then
+    text hash. Documents without an id come last."""
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id",
+                                                F.xxhash64("text").alias("text_hash")))
+    kept = simhash_groups(keyed, "row_key").where("row_key = component_id").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
