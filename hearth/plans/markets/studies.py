@@ -14,10 +14,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearth.functions.json import STRICT_JSON, is_json
 from hearth.functions.numeric import nan_to_null
 from hearth.functions.time import as_date
-from hearth.plans.snapshots.attributes import (ACTIONS_SCHEMA, DEFAULT_RUN_DATE, STRICT_JSON, is_json,
-                                               run_responses)
+from hearth.plans.snapshots.attributes import ACTIONS_SCHEMA, DEFAULT_RUN_DATE, run_responses
 from hearth.session import fresh_folder
 from hearth.sources.sinks import read_versioned, replace_table
 from hearth.sources.tables import Tables, schema_of

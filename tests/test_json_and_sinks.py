@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from hearth.plans.snapshots.attributes import _same_value, is_json
+from hearth.functions.json import is_json, json_array, json_object
+from hearth.plans.snapshots.attributes import _same_value
 from hearth.sources.sinks import read_versioned, replace_table
 
 
@@ -14,6 +15,15 @@ def test_only_whole_valid_json_counts(spark):
     assert [t for t, ok in rows if ok] == good
 
 
+def test_objects_and_arrays_are_read_once_and_whole(spark):
+    # Made-up responses, some of them damaged on purpose.
+    texts = [' {"a":"x","b":null,"c":[1]}', "{}", '{"a":1}{', '{"a":1},{"b":2}', "[]", '["x",2,null]', "[1", "null", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_object(F.col("t")), json_array(F.col("t")))
+    objects, arrays = zip(*rows.collect())
+    assert objects == ({"a": "x", "b": None, "c": "[1]"}, {}, *[None] * 7)
+    assert arrays == (*[None] * 4, [], ["x", "2", None], *[None] * 3)
+
+
 def test_values_compare_by_content(spark):
     same = [('{"a":1,"b":2}', '{"b":2,"a":1}'), ("1.0", "1"), (None, None), ("x", "x")]
     other = [("5D", "5"), ('{"a":1}', '{"a":2}'), (None, "x"), ("[1,2]", "[2,1]")]
