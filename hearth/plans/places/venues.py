@@ -29,12 +29,14 @@ VENUE_COLUMNS = ["place", "place_lat", "place_lng", "pos", "venue", "venue_lat",
                  "venue_category"]
 
 
-def flatten_venues(responses: DataFrame, cap: int = VENUE_CAP) -> DataFrame:
+def flatten_venues(responses: DataFrame, cap: int | None = VENUE_CAP) -> DataFrame:
     """One row per item of the first group of each distinct response, at most
-    ``cap`` per response, with the venue's first category. Keeps fetched_at
+    ``cap`` per response if given, with the venue's first category. Keeps fetched_at
     so that callers can tell a place's responses apart."""
     doc = F.from_json(F.col("payload"), RESPONSE_SCHEMA)
-    items = F.slice(F.get(doc["response"]["groups"], 0)["items"], 1, cap)
+    items = F.get(doc["response"]["groups"], 0)["items"]
+    if cap is not None:
+        items = F.slice(items, 1, cap)
     # Repeated responses are told by a digest, so whole texts are not shuffled.
     parsed = responses.select("place", F.col("latitude").alias("place_lat"), F.col("longitude").alias("place_lng"),
                               "fetched_at", F.sha2("payload", 256).alias("digest"), items.alias("items"))
