@@ -1,17 +1,19 @@
 """k-means segmentation of places by venue profile.
 
-Dense places are clustered on their unscaled category-share vectors with
-MLlib's k-means, then Lloyd steps run to a fixed point so that every place is
-nearest to the mean of its own cluster. Only the k cluster means (k x groups
-numbers) travel to the driver between steps; assignment is a plain column
-expression over the cached profile rows. Clusters are numbered by their
+Dense places are clustered on their unscaled category-share vectors with MLlib's
+k-means, which runs until every place is nearest to the mean of its own cluster. Only
+the k cluster means (k x groups numbers) travel to the driver; assignment is a plain
+column expression over the stored profile rows. Clusters are numbered by their
 smallest member place, which makes labels stable across runs.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +30,9 @@ K = 3
 SEED = 0
 ELBOW_KS = range(1, 10)
 MAX_ITERATIONS = 1000
+FITS_AT_ONCE = 8
+#: Squared distances of shares that differ by less are equal but for rounding.
+TOLERANCE = 1e-9
 
 
 def _squared_distance(vector: Column | str, center: Column) -> Column:
@@ -84,12 +89,26 @@ class Clustering:
         return float(total or 0.0)
 
 
+def _side_by_side(spark: SparkSession, step, items: Iterable) -> list:
+    """Results of a step for each item. The steps start Spark jobs of many short
+    stages, which leave cores idle unless several run at once."""
+    items = list(items)
+    with ThreadPool(max(1, min(len(items), FITS_AT_ONCE))) as pool:
+        return pool.map(inheritable_thread_target(spark)(step), items)
+
+
 def kmeans_assign(points: DataFrame, k: int = K, seed: int = SEED, vector: str = "vector",
                   key: str = "place", label: str = "k_label") -> Clustering:
-    """Cluster ``points`` (key, vector array) into at most ``k`` groups.
+    """Cluster ``points`` (key, vector array) into at most ``k`` groups."""
+    return clusterings(points, [k], seed, vector, key, label)[0]
+
+
+def clusterings(points: DataFrame, ks: Iterable[int], seed: int = SEED, vector: str = "vector",
+                key: str = "place", label: str = "k_label") -> list[Clustering]:
+    """A clustering of ``points`` for each k, fitted side by side.
 
     The points (one short row per place) are written once, in as many partitions
-    as the cluster has cores; every k-means pass and the result read them there.
+    as the cluster has cores; every k-means pass and the results read them there.
     An assignment that has not settled is an error.
     """
     spark = points.sparkSession
@@ -99,37 +118,32 @@ def kmeans_assign(points: DataFrame, k: int = K, seed: int = SEED, vector: str =
     try:
         first = points.select(F.size(vector).alias("d")).first()
         if first is None:
-            return Clustering(points.withColumn(label, F.lit(None).cast("int")), {})
-        dims = int(first["d"])
-        # With no more distinct points than clusters, each distinct vector is
-        # its own cluster; that set has at most k rows, so one task ranks it.
-        distinct = points.select(vector).distinct().limit(k + 1).collect()
-        if k <= 1:
-            labeled = points.withColumn(label, F.lit(0))
-        elif len(distinct) <= k:
-            ids = (points.groupBy(vector).agg(F.min(key).alias("_first"))
-                         .withColumn(label, F.dense_rank().over(Window.orderBy("_first")) - 1)
-                         .drop("_first"))
-            labeled = points.join(ids, vector, "inner")
-        else:
-            model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol=label,
-                           maxIter=MAX_ITERATIONS, tol=1e-12).fit(points.withColumn("_features", array_to_vector(vector)))
-            centers = {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
-            labeled = _with_nearest(points, vector, centers, label)
-        centers = _means(labeled, vector, label, dims)
-        moved = _with_nearest(labeled, vector, centers, "_next").where(F.col("_next") != F.col(label))
-        if not moved.isEmpty():
-            raise RuntimeError(f"k-means with k = {k} did not settle in {MAX_ITERATIONS} iterations")
-        order = (labeled.groupBy(label).agg(F.min(key).alias("_first"))
-                        .orderBy("_first").collect())
-        renumber = {int(r[label]): i for i, r in enumerate(order)}
-        final = {renumber[j]: c for j, c in centers.items()}
-        return Clustering(_with_nearest(points, vector, final, label).select(key, vector, label),
-                          final)
+            return [Clustering(points.withColumn(label, F.lit(None).cast("int")), {}) for _ in ks]
+        return _side_by_side(
+            spark, lambda k: _clustering(points, int(k), int(first["d"]), seed, vector, key, label), ks)
     finally:
         points.unpersist()
 
 
+def _clustering(points: DataFrame, k: int, dims: int, seed: int, vector: str, key: str, label: str) -> Clustering:
+    if k > 1:
+        # The solver of rows also copes with fewer distinct points than clusters.
+        model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol=label, solver="row",
+                       maxIter=MAX_ITERATIONS, tol=1e-12).fit(points.withColumn("_features", array_to_vector(vector)))
+        labeled = _with_nearest(points, vector, {i: list(c) for i, c in enumerate(model.clusterCenters())}, label)
+    else:  # MLlib takes two clusters or more
+        labeled = points.withColumn(label, F.lit(0))
+    centers = _means(labeled, vector, label, dims)
+    # Places as far from one mean as from another may go to either.
+    own = Clustering(labeled, centers).with_distance(vector, label)
+    nearest = F.array_min(F.transform(_center_array(centers, sorted(centers)), lambda c: _squared_distance(vector, c)))
+    if not own.where(F.col("distance") > nearest * (1 + TOLERANCE) + TOLERANCE).isEmpty():
+        raise RuntimeError(f"k-means with k = {k} did not settle in {MAX_ITERATIONS} iterations")
+    order = labeled.groupBy(label).agg(F.min(key).alias("_first")).orderBy("_first").collect()
+    final = {i: centers[int(r[label])] for i, r in enumerate(order)}
+    return Clustering(_with_nearest(points, vector, final, label).select(key, vector, label), final)
+
+
 def place_profiles(responses: DataFrame, categories: DataFrame,
                    threshold: int = DENSE_THRESHOLD) -> tuple[DataFrame, list[str]]:
     """Per place with venues: cohort, share vector, ranked groups and the
@@ -203,14 +217,11 @@ def kmeans_elbow(responses: DataFrame, categories: DataFrame, ks=ELBOW_KS,
                  threshold: int = DENSE_THRESHOLD, seed: int = SEED) -> DataFrame:
     """Within-cluster sum of squared distances of the dense profiles for each
     k, for choosing k."""
-    spark = responses.sparkSession
     prof, _ = place_profiles(responses, categories, threshold)
-    dense = prof.where(F.col("cohort") == "dense").select("place", "vector").persist()
-    try:
-        costs = [(int(k), kmeans_assign(dense, int(k), seed).cost()) for k in ks]
-    finally:
-        dense.unpersist()
-    return spark.createDataFrame(costs, "k INT, cost DOUBLE")
+    found = clusterings(prof.where(F.col("cohort") == "dense").select("place", "vector"), ks, seed)
+    spark = responses.sparkSession
+    costs = zip(map(int, ks), _side_by_side(spark, Clustering.cost, found))
+    return spark.createDataFrame(list(costs), "k INT, cost DOUBLE")
 
 
 def kmeans_elbow_from_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.time import day_of, local_time
@@ -21,12 +21,24 @@ IDS_PER_FILE = 5_000_000
 ARCHIVE_SCHEMA = SCHEMAS["sensor_states"] + ", day DATE"
 
 
+def _archived(log: DataFrame, archive_root: str) -> DataFrame:
+    """(state_id, day) of the archived states of the days that the log holds."""
+    first, last = log.agg(F.min("day"), F.max("day")).first()
+    stored = read_batches(log.sparkSession, archive_root, "state_id BIGINT, day DATE")
+    return stored.where(F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last)))
+
+
+def _same_state(log: DataFrame, stored: DataFrame) -> Column:
+    """Equal ids and days; states without a time are in a folder of their own."""
+    return (log.state_id == stored.state_id) & log.day.eqNullSafe(stored.day)
+
+
 def archive_states(states: DataFrame, archive_root: str, tz: str = "UTC") -> None:
     """Add the states that the archive lacks, each once, to their days' folders.
     One shuffle both brings copies together and groups a day's states into files."""
     dated = with_local_day(states, tz).withColumn("_range", F.floor(F.col("state_id") / IDS_PER_FILE))
-    stored = read_batches(states.sparkSession, archive_root, "state_id BIGINT, day DATE")
-    fresh = dated.join(stored, ["day", "state_id"], "left_anti")
+    stored = _archived(dated, archive_root)
+    fresh = dated.join(stored, _same_state(dated, stored), "left_anti")
     once = fresh.repartition("day", "_range").dropDuplicates(["day", "_range", "state_id"])
     add_batch(once.select(*states.columns, "day"), archive_root, ["day"])
 
@@ -34,14 +46,11 @@ def archive_states(states: DataFrame, archive_root: str, tz: str = "UTC") -> Non
 def state_log_archive(states: DataFrame, archive_root: str, tz: str = "UTC") -> DataFrame:
     """Archive the log, make sure that every state of it is there exactly once,
     and report what each day of the log holds. Only then may the log be purged."""
-    spark = states.sparkSession
     archive_states(states, archive_root, tz)
     log = with_local_day(states.select("state_id", "metadata_id", "last_updated_ts"), tz)
-    archived = (read_batches(spark, archive_root, "state_id BIGINT, day DATE")
-                .groupBy("day", "state_id").agg(F.count(F.lit(1)).alias("copies")))
-    wrong = (log.select("day", "state_id").distinct().join(archived, ["day", "state_id"], "left")
-                .where(F.coalesce("copies", F.lit(0)) != 1))
-    if not wrong.isEmpty():
+    archived = _archived(log, archive_root).groupBy("day", "state_id").agg(F.count(F.lit(1)).alias("copies"))
+    once = archived.where("copies = 1")
+    if not log.join(once, _same_state(log, once), "left_anti").isEmpty():
         raise RuntimeError(f"the archive at {archive_root} does not hold every state of the log once")
     return log.groupBy("day").agg(
         F.count_distinct("state_id").alias("states"), F.count_distinct("metadata_id").alias("sensors"),

@@ -23,8 +23,9 @@ from hearth.plans.sensors.readings import (DEFAULT_AS_OF, DEFAULT_RUN_TS, RUNTIM
                                            runtime_readings, temperature_readings,
                                            with_local_day)
 from hearth.session import fresh_folder
-from hearth.sources.sinks import add_batch, read_versioned, replace_days, with_batches
-from hearth.sources.tables import Tables, schema_of
+from hearth.sources.months import replace_days
+from hearth.sources.sinks import add_batch, with_batches
+from hearth.sources.tables import Tables
 
 RUNTIME_COLUMNS = ["ac_date", "ac_location", "ac_action", "ac_hours", "ac_created", "ac_id"]
 TEMPERATURE_COLUMNS = ["temp_date", "temp_hour", "temp_max", "temp_min", "temp_mean",
@@ -120,13 +121,11 @@ REBUILD_TO = dt.date(2024, 3, 31)
 
 
 def temperature_history_rebuild_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Replace the days in the backup, whose versions are kept at ``out_root``
-    (the landed backup comes before the first), and return them."""
+    """Replace the days in the backup and return them. The landed backup stays as it
+    is; months with replaced days are kept at ``out_root``."""
     t = Tables(spark, root)
-    out_root = out_root or fresh_folder(spark, "temperature-history")
-    stored = read_versioned(spark, out_root, schema_of("temperature_history"))
     rows = temperature_history_rebuild(t.sensor_states, t.states_meta, REBUILD_FROM, REBUILD_TO)
-    return replace_days(t.temperature_history if stored is None else stored, rows, out_root, "temp_date", REBUILD_FROM, REBUILD_TO)
+    return replace_days(t.temperature_history, rows, out_root or fresh_folder(spark, "temperature-history"), "temp_date", REBUILD_FROM, REBUILD_TO)
 
 
 def sensor_hourly_stats(states: DataFrame, meta: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -198,13 +197,11 @@ def runtime_history_rebuild(states: DataFrame, meta: DataFrame, from_day, to_day
 
 
 def runtime_history_rebuild_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Replace the days in the backup, whose versions are kept at ``out_root``
-    (the landed backup comes before the first), and return them."""
+    """Replace the days in the backup and return them. The landed backup stays as it
+    is; months with replaced days are kept at ``out_root``."""
     t = Tables(spark, root)
-    out_root = out_root or fresh_folder(spark, "runtime-history")
-    stored = read_versioned(spark, out_root, schema_of("runtime_history"))
     rows = runtime_history_rebuild(t.sensor_states, t.states_meta, REBUILD_FROM, REBUILD_TO)
-    return replace_days(t.runtime_history if stored is None else stored, rows, out_root, "ac_date", REBUILD_FROM, REBUILD_TO)
+    return replace_days(t.runtime_history, rows, out_root or fresh_folder(spark, "runtime-history"), "ac_date", REBUILD_FROM, REBUILD_TO)
 
 
 def sensor_daily_peak(states: DataFrame, tz: str = "UTC") -> DataFrame:

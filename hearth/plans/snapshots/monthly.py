@@ -32,21 +32,22 @@ def monthly_info_run(tickers: DataFrame, payloads: DataFrame, out_root: str,
     are replaced by a new version; bad responses are appended to the
     quarantine table once each."""
     spark = payloads.sparkSession
-    run = payloads.where(F.col("fetched_on") == F.lit(as_date(run_date)))
+    day = F.lit(as_date(run_date))
+    run = payloads.where(F.col("fetched_on") == day)
     path = {t: os.path.join(out_root, t) for t in TARGETS}
     report = [
         ("stock_info", "append",
          append_new_rows(stock_info_snapshot(tickers, run, stock_items, run_date), path["stock_info"],
-                         ["ticker", "date"])),
+                         ["ticker", "date"], within=F.col("date") == day)),
         ("fund_info", "append",
          append_new_rows(fund_info_snapshot(tickers, run, fund_items, run_date), path["fund_info"],
-                         ["ticker", "date"])),
+                         ["ticker", "date"], within=F.col("date") == day)),
     ]
     for target, rows in [("actions", corporate_actions_refresh(tickers, run, run_date)),
                          ("calendar", earnings_calendar_refresh(tickers, run, run_date))]:
         written = replace_table(rows, path[target])
         report.append((target, "replace", spark.read.schema(rows.schema).parquet(written).count()))
-    append_new_rows(payload_quarantine(run), path["quarantine"])
+    append_new_rows(payload_quarantine(run), path["quarantine"], within=F.col("fetched_on") == day)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v"
@@ -47,6 +47,16 @@ def _versions(spark: SparkSession, root: str, unfinished: bool = False) -> list[
     return sorted(out)
 
 
+def finished_folders(spark: SparkSession, root: str, unfinished: bool = False) -> list[str]:
+    """Names of the numbered folders below ``root`` whose write has finished, in order."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(jpath) if s.isDirectory() and s.getPath().getName()[:1].isdigit()]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(f.getName() for f in folders if unfinished or fs.exists(marker(f, _DONE_MARKER)))
+
+
 def _version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{version:06d}"
 
@@ -106,10 +116,15 @@ def not_yet_stored(df: DataFrame, stored: DataFrame | None, keys: Sequence[str]
     return out.dropDuplicates() if keys == list(df.columns) else out
 
 
-def append_new_rows(df: DataFrame, root: str, keys: Sequence[str] | None = None) -> int:
+def append_new_rows(df: DataFrame, root: str, keys: Sequence[str] | None = None,
+                    within: Column | None = None) -> int:
     """Append only rows whose key is not stored yet, so that writing the same
-    batch twice adds nothing. Returns the number of rows appended."""
+    batch twice adds nothing. Returns the number of rows appended. ``within`` is a
+    condition that all rows of ``df`` meet, such as their day: only stored rows that
+    meet it are read for the comparison."""
     stored = read_versioned(df.sparkSession, root)
+    if stored is not None and within is not None:
+        stored = stored.where(within)
     return append_rows(not_yet_stored(df, stored, keys), root)
 
 
@@ -163,16 +178,6 @@ def with_batches(landed: DataFrame, root: str) -> DataFrame:
     return landed.unionByName(landed.sparkSession.read.schema(landed.schema).parquet(*paths).select(*landed.columns))
 
 
-def replace_days(stored: DataFrame, rows: DataFrame, root: str, day_col: str, day_from, day_to) -> DataFrame:
-    """Write the next version of a table in which ``rows`` are all that the days
-    ``day_from <= day < day_to`` hold, and return these days as stored. Days
-    without new rows end up empty; other days and rows without a day stay."""
-    day = F.col(day_col)
-    inside = F.coalesce((day >= F.lit(day_from)) & (day < F.lit(day_to)), F.lit(False))
-    path = replace_table(stored.where(~inside).unionByName(rows.select(*stored.columns)), root)
-    return stored.sparkSession.read.schema(stored.schema).parquet(path).where(inside)
-
-
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):

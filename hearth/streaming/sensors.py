@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearth.functions.text import compose_key, location_code, nth_token, title_case
 from hearth.functions.time import format_day
+from hearth.plans.sensors.archive import IDS_PER_FILE
 from hearth.plans.sensors.audits import classify_states
 from hearth.plans.sensors.readings import (RUNTIME_IDS, TEMPERATURE_IDS, runtime_readings,
                                            temperature_readings)
@@ -32,6 +33,7 @@ from hearth.sources.tables import Tables, table_path
 from hearth.streaming.sources import run_to_end, stream_table
 
 DEFAULT_DELAY = "4 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 RUNTIME_SCHEMA = ("ac_date DATE, ac_location STRING, ac_action STRING, ac_hours DECIMAL(28,18), "
                   "ac_created TIMESTAMP, ac_id STRING")
 TEMPERATURE_SCHEMA = ("temp_date DATE, temp_hour INT, temp_max DECIMAL(28,18), "
@@ -110,6 +112,14 @@ def _event_day() -> Column:
     return F.floor(F.col("last_updated_ts") / 86400).cast("int")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let the session's streams keep their state in RocksDB, unless it names another
+    store. The state ids of ``delay`` would fill the executors' heap. A stream that
+    has begun with another store goes on with that one."""
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _start(rows: DataFrame, handler, checkpoint: str, available_now: bool,
            processing_time: str | None, name: str | None) -> StreamingQuery:
     writer = (rows.writeStream.outputMode("append")
@@ -129,6 +139,7 @@ def start_rollup(rows: DataFrame, out_root: str, checkpoint: str, available_now:
     """Append each emitted micro-batch of rollup rows below ``out_root``."""
     def handler(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch, out_root, batch_id)
+    keep_state_on_disk(rows.sparkSession)
     return _start(rows, handler, checkpoint, available_now, processing_time, name)
 
 
@@ -141,7 +152,9 @@ def start_validation(states: DataFrame, clean_root: str, quarantine_root: str, c
     def handler(batch: DataFrame, batch_id: int) -> None:
         fresh = _not_validated_yet(batch, [clean_root, quarantine_root], batch_id).persist()
         try:
-            rows = classify_states(fresh, ("event_day",))
+            # A day's states share files, one for each range of ids.
+            rows = classify_states(fresh, ("event_day",)).repartition(
+                "event_day", F.floor(F.col("state_id") / IDS_PER_FILE))
             commit_batch(rows.where(F.col("valid")), clean_root, batch_id, ["event_day"])
             commit_batch(rows.where(~F.col("valid")), quarantine_root, batch_id, ["event_day"])
         finally:

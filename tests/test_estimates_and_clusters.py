@@ -114,6 +114,19 @@ def test_elbow_cost_of_one_cluster_is_total_scatter(spark, mid_root):
     assert costs[3] <= costs[1] + 1e-9
 
 
+def test_places_between_two_means_and_few_points(spark):
+    # Made-up profiles: "m" is as far from one mean as from the other.
+    apart = [("a", [0.1, 0.0]), ("b", [0.1, 0.2]), ("m", [0.5, 0.1]), ("x", [0.9, 0.0]), ("y", [0.9, 0.2])]
+    for points, k in ((apart, 2), (apart, 5), (apart, 9), ([(p, [0.3, 0.7]) for p in "abc"], 3), (apart[:1], 2)):
+        found = segments.kmeans_assign(spark.createDataFrame(points, "place string, vector array<double>"), k)
+        rows = found.with_distance().collect()
+        assert len(rows) == len(points) and len(found.centers) == min(k, len({tuple(v) for _, v in points}))
+        if k >= len(points):
+            assert max(r.distance for r in rows) < 1e-18
+    empty = segments.clusterings(spark.createDataFrame([], "place string, vector array<double>"), [1, 2])
+    assert [c.cost() for c in empty] == [0, 0]
+
+
 # Pages made up for the test: nesting, repairs, entities and near misses.
 PAGES = [
     (1, '<nav><a href="/a">A</a><a class="x" href="/b">B</a><a>none</a></nav>'
