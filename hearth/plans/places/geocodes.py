@@ -6,6 +6,7 @@ Candidates are few per name, so the best one is a ``row_number`` window over
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from hearth.functions.text import address_part, compose_key, trim_space
 from hearth.operators.filters import not_equal_keep_null, outside_allow_list
 from hearth.operators.joins import patch_column, replace_rows
+from hearth.session import fresh_folder
+from hearth.sources.sinks import replace_table
 from hearth.sources.tables import Tables
 
 # Counties of the study area, counties dropped from it, and the home country.
@@ -123,5 +126,14 @@ def clean_places(geocodes: DataFrame, denied: Sequence[str] = tuple(DENIED_COUNT
     return out.select(*CLEAN_COLUMNS)
 
 
-def clean_places_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    return clean_places(Tables(spark, root).place_geocodes)
+def store_clean_places(geocodes: DataFrame, out_root: str) -> DataFrame:
+    """Write the cleaned places below ``out_root``, with the places outside the study
+    counties and abroad beside them for a look by hand, and return them as stored."""
+    tables = {"outside_counties": county_audit(geocodes), "abroad": foreign_place_audit(geocodes),
+              "clean_places": clean_places(geocodes)}
+    paths = [replace_table(rows, os.path.join(out_root, name)) for name, rows in tables.items()]
+    return geocodes.sparkSession.read.parquet(paths[-1])
+
+
+def clean_places_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return store_clean_places(Tables(spark, root).place_geocodes, out_root or fresh_folder(spark, "places"))

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.plans.places.geocodes import clean_places
+from hearth.plans.places.geocodes import store_clean_places
 from hearth.plans.places.venues import (DENSE_THRESHOLD, flatten_venues, group_shares,
                                         group_vocabulary, profiles, rank_columns)
 from hearth.session import fresh_folder
@@ -237,8 +237,7 @@ def place_segmentation_run(geocodes: DataFrame, responses: DataFrame, categories
     return it as written. Dense places without a cleaned row are dropped;
     sparse ones keep NULL coordinates."""
     spark = responses.sparkSession
-    cleaned_path = replace_table(clean_places(geocodes), os.path.join(out_root, "clean_places"))
-    cleaned = spark.read.parquet(cleaned_path).select(
+    cleaned = store_clean_places(geocodes, out_root).select(
         "place", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng"))
     segmented = segment_places(responses, categories, threshold, k, seed)
     joined = (segmented.join(cleaned, "place", "left")

@@ -119,6 +119,7 @@ def test_rollup_streams_resume_without_repeat_or_loss(spark, small_root, tmp_pat
     land_next()
     run_all()
     run_all()  # nothing new: a restart must not repeat anything
+    assert list((tmp_path / "ck-temperature" / "state").rglob("*.zip"))  # RocksDB's snapshots
 
     got = read_batches(spark, runtime_out, sensors.RUNTIME_SCHEMA)
     assert rows(got, RUNTIME_COLS) == rows(expected_runtime(t), RUNTIME_COLS)
