@@ -25,13 +25,21 @@ from hearth.sources.tables import Tables, schema_of
 # Response key of each figure.
 FIGURES = {"market_cap": "marketCap", "trailing_pe": "trailingPE", "beta": "beta",
            "dividend_yield": "dividendYield"}
+# Groups of the ticker list whose prices drive others.
+DRIVER_GROUPS = ("Commodities", "Index", "FX")
+SAME_RETURN = 1e-12
+
+
+def daily_prices(history: DataFrame) -> DataFrame:
+    """(name, date, price) with the mean adjusted close of each priced day."""
+    price = nan_to_null("adj_close")
+    return history.where(price > 0).groupBy("name", "date").agg(F.avg("adj_close").alias("price"))
 
 
 def instrument_risk_report(history: DataFrame) -> DataFrame:
     """Return, volatility and deepest fall per instrument. Repeated days are
     averaged first, so the window over a name holds one row a day."""
-    price = nan_to_null("adj_close")
-    daily = history.where(price > 0).groupBy("name", "date").agg(F.avg("adj_close").alias("price"))
+    daily = daily_prices(history)
     by_day = Window.partitionBy("name").orderBy("date")
     steps = daily.select("name", "date", "price",
                          (F.col("price") / F.lag("price").over(by_day) - 1).alias("change"),
@@ -46,6 +54,37 @@ def instrument_risk_report_from_tables(spark: SparkSession, root: str) -> DataFr
     return instrument_risk_report(Tables(spark, root).price_history)
 
 
+def price_driver_sensitivity(history: DataFrame, tickers: DataFrame, groups=DRIVER_GROUPS) -> DataFrame:
+    """How each instrument's returns go with those of each driver (the listed names of
+    ``groups``): ``returns`` counted, their ``correlation`` and ``beta``.
+
+    A return runs from one day on which both have a price to the next. Pairs with
+    fewer than two returns give no row. Where all returns of a side are equal but for
+    rounding, there is nothing to compare and both figures are NULL.
+    """
+    prices = daily_prices(history)
+    drivers = tickers.where(F.col("ticker_group").isin(list(groups))).select(F.col("name").alias("driver")).distinct()
+    driver_prices = prices.join(drivers, F.col("name") == F.col("driver"), "inner").select(
+        "driver", "date", F.col("price").alias("driver_price"))
+    both = prices.join(driver_prices, "date").where("name <> driver")
+    # A pair's window holds one row a day.
+    by_day = Window.partitionBy("name", "driver").orderBy("date")
+    steps = both.select("name", "driver", *[(F.col(c) / F.lag(c).over(by_day) - 1).alias(r) for c, r in
+                                            (("price", "own"), ("driver_price", "other"))]).where("own IS NOT NULL")
+    moves = (F.max("own") - F.min("own") > SAME_RETURN) & (F.max("other") - F.min("other") > SAME_RETURN)
+    spread = steps.groupBy("name", "driver").agg(
+        F.count(F.lit(1)).alias("returns"), moves.alias("moves"), F.covar_pop("own", "other").alias("together"),
+        F.var_pop("own").alias("own"), F.var_pop("other").alias("other"))
+    return spread.where("returns >= 2").select(
+        "name", "driver", "returns", F.when(F.col("moves"), F.col("together") / F.sqrt(F.col("own") * F.col("other"))).alias("correlation"),
+        F.when(F.col("moves"), F.col("together") / F.col("other")).alias("beta"))
+
+
+def price_driver_sensitivity_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return price_driver_sensitivity(t.price_history, t.ticker_list)
+
+
 def _is_object(payload: Column) -> Column:
     return payload.rlike(r"\A\s*\{") & is_json(payload)
 
