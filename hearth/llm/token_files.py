@@ -23,7 +23,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +34,13 @@ _END = b"\0\0"  # the id that ends a document, 0
 _HEAD, _DATA, _SUM = "<QI", "<Bq", "<I"
 _HEAD_SIZE, _DATA_SIZE, _SUM_SIZE = map(struct.calcsize, (_HEAD, _DATA, _SUM))
 _WRITE_BYTES = 1 << 20
+_INDEX = pa.schema([("id", pa.int64()), ("part", pa.int64()), ("file", pa.string()), ("offset", pa.int64()),
+                    ("length", pa.int64()), ("n_tokens", pa.int64())])
+#: Files hold about so many documents, or more where that gave each partition of the
+#: shuffle more than a few files.
+DOCUMENTS_A_FILE = 5_000
+FILES_A_PARTITION = 4
+_NO_ID = -(1 << 63)
 
 
 def masked_crc(data: bytes) -> int:
@@ -67,6 +73,43 @@ def _open(path: str, mode: str):
         inner, buffer_size=_WRITE_BYTES)
 
 
+def _file_bounds(ids: DataFrame) -> np.ndarray:
+    """Ids that cut the rows into files of about equal numbers of documents."""
+    partitions = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = min(-(-ids.count() // DOCUMENTS_A_FILE), FILES_A_PARTITION * partitions)
+    if files < 2:
+        return np.zeros(0, np.int64)
+    shares = [k / files for k in range(1, files)]
+    return np.array(ids.select(F.percentile_approx(F.coalesce("id", F.lit(_NO_ID)), shares, 10 * max(files, 1000))).first()[0])
+
+
+def encoded_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(file, id, tokens) of every row of ``docs``; tokens are the ids of its text as
+    little-endian 16-bit numbers, and files follow each other in ascending id order."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    bounds = _file_bounds(rows.select("id"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = encoder(tokenizer)
+        try:
+            for batch in slices(batches, "text", ENCODE_BYTES):
+                tokens, ends = encoding.encode(batch.column(1))
+                data = [None, pa.py_buffer((ends * 2).astype("<i4")), pa.py_buffer(tokens.astype("<u2"))]
+                tokens = pa.Array.from_buffers(pa.binary(), batch.num_rows, data)
+                ids = batch.column(0).fill_null(_NO_ID).to_numpy()
+                file, last = (np.searchsorted(bounds, ids, side) for side in ("left", "right"))
+                # An id that fills whole files may go to any of them.
+                for k in np.flatnonzero(file < last):
+                    file[k] += zlib.crc32(tokens[k].as_buffer()) % (last[k] - file[k] + 1)
+                yield pa.RecordBatch.from_arrays([pa.array(file), batch.column(0), tokens], ["file", "id", "tokens"])
+        finally:
+            # The process goes on to other tasks, which need the memory.
+            encoding.forget()
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(encode, "file long, id long, tokens binary")
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Encode every text, end it with id 0 and write the files to ``folder``;
@@ -74,33 +117,33 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
 
     Documents come in ascending id order, null ids first; repeated rows are
     repeated records, and a null or empty text is a record with the end id alone.
+    Texts are encoded where they are read, and only their ids are shuffled and sorted.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = rows.repartitionByRange("id").sortWithinPartitions("id")
+    rows = encoded_texts(docs, tokenizer, id_col, text_col).repartition("file").sortWithinPartitions("file", "id")
     store, inner = fs.FileSystem.from_uri(folder)
     store.create_dir(inner, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
-        path, at, stream = f"{folder}/{part:08d}-{uuid.uuid4().hex}.rec", 0, None
-        for batch in slices(batches, "text", ENCODE_BYTES):
-            stream = stream or _open(path, "w")
-            ids, offsets, lengths = batch.column(0).to_pylist(), [], []
-            tokens, ends = encode(batch.column(1))
-            for key, first, last in zip(ids, ends[:-1], ends[1:]):
-                record = frame(struct.pack(_DATA, key is not None, key or 0) + tokens[first:last].tobytes() + _END)
+        part, path, at, stream = None, "", 0, None
+        for batch in batches:
+            index = []
+            for file, key, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if file != part:
+                    if stream:
+                        stream.close()
+                    part, path, at = file, f"{folder}/{file:08d}-{uuid.uuid4().hex}.rec", 0
+                    stream = _open(path, "w")
+                data = tokens.as_py() + _END
+                record = frame(struct.pack(_DATA, key is not None, key or 0) + data)
                 stream.write(record)
-                offsets.append(at)
-                lengths.append(len(record))
+                index.append((key, part, path, at, len(record), len(data) // 2))
                 at += len(record)
-            yield pa.RecordBatch.from_pydict({
-                "id": pa.array(ids, pa.int64()), "part": pa.array([part] * len(ids), pa.int32()),
-                "file": pa.array([path] * len(ids)), "offset": pa.array(offsets, pa.int64()),
-                "length": pa.array(lengths, pa.int64()), "n_tokens": pa.array(np.diff(ends) + 1, pa.int64())})
+            if index:
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*index), _INDEX.types)], schema=_INDEX)
         if stream:
             stream.close()
 
-    schema = "id long, part int, file string, offset long, length long, n_tokens long"
+    schema = "id long, part long, file string, offset long, length long, n_tokens long"
     rows.mapInArrow(write, schema).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 

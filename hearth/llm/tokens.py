@@ -77,9 +77,10 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids of this tokenizer need more than 16 bits")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the pieces met so far."""
         self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.uint16), np.zeros(1, np.int64)
 
@@ -97,7 +98,7 @@ class TextEncoder:
         first = np.zeros(len(hashes), np.int64)
         first[piece[::-1]] = np.arange(len(piece))[::-1]
         if len(self.hashes) + len(hashes) > _MOST_PIECES:
-            self._forget()
+            self.forget()
         order = np.argsort(hashes)
         numbers = np.zeros(len(hashes), np.int64)
         numbers[order] = self._numbers(hashes[order], data, starts[first[order]], stops[first[order]])

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from hearth.llm import token_files
 from hearth.llm.section_tokens import section_tokens
 from hearth.llm.token_files import frame, read_records, token_file_digests, write_token_files
 from hearth.llm.tokens import TextEncoder, tokenizer_path
+from hearth.session import fresh_folder
 from tests.llm.samples import documents, odd_texts, prose
 
 
@@ -80,3 +82,19 @@ def test_section_tokens_match_offsets(spark):
 
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_path("/some/folder") == os.path.join("/some/folder", "byte_bpe_50k.json")
+
+
+def test_rows_without_ids_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS_A_FILE", 50)
+    texts, ids = [prose(k, 20) for k in range(400)], [None] * 250 + [7] * 100 + list(range(-25, 25))
+    index = write_token_files(documents(spark, texts, ids).repartition(3), fresh_folder(spark, "tokens"), tokenizer_path())
+    rows = sorted((r.part, r.offset, r.id) for r in index.collect())
+    assert len(rows) == 400 and len({part for part, _, id in rows if id is None}) > 2
+    assert [id for *_, id in rows] == sorted(ids, key=lambda id: (id is not None, id or 0))
+
+
+def test_encoder_that_forgot_encodes_alike():
+    encoder, texts = TextEncoder(tokenizer_path()), pa.array([prose(k, 20) for k in range(40)])
+    first = encoder.encode(texts)[0]
+    encoder.forget()
+    assert len(encoder.hashes) == 0 and (encoder.encode(texts)[0] == first).all()
