@@ -1,9 +1,8 @@
 """Typed scans of the landed tables.
 
-Each table is one Parquet dataset named ``<table>.parquet`` below a root
-folder. Schemas are declared here rather than inferred, so that a drifted
-export fails at the scan instead of deep inside a job, and so that Spark
-prunes every column a job does not name.
+Each table is one Parquet dataset named ``<table>.parquet`` below a root folder.
+Schemas are declared here rather than inferred: a column whose type has changed fails
+at the scan, and one that is missing or renamed reads as NULL.
 """
 
 from __future__ import annotations
