@@ -8,7 +8,6 @@ corpus, the links say which token of one tokenizer stands for which of the other
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
