@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v"
 _DONE_MARKER = "_SUCCESS"

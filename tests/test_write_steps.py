@@ -12,7 +12,7 @@ from hearth.plans.markets import prices, studies
 from hearth.plans.sensors import archive, audits, rollups
 from hearth.plans.snapshots import attributes
 from hearth.sources.months import months_between, replace_days, with_months
-from hearth.sources.sinks import append_new_rows, read_batches, read_versioned
+from hearth.sources.sinks import append_new_rows, read_batches
 from hearth.sources.tables import SCHEMAS, Tables
 
 
