@@ -38,6 +38,19 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     assert mix(docs).count() == sum(r.copies for r in rows)
 
 
+def test_few_documents_of_very_different_length_come_near_the_target(spark):
+    lengths = [int(1.06 ** (k % 150)) for k in range(600)]
+    docs = documents(spark, [" ".join(["w"] * n) for n in lengths])
+    shares = []
+    for seed in range(6):
+        rows = taken(docs, ["doc_id", "source"], seed=seed).collect()
+        for source in ("s0", "s1", "s2"):
+            own = [r for r in rows if r.row.source == source]
+            assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 2 * max(r["size"] for r in own)
+            shares.append((sum(r.copies for r in own) / len(own), own[0].target / own[0].source_size))
+    assert all(abs(a - b) < 0.01 for a, b in shares)  # every document has the same chance, whatever its length
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, odd_texts()).selectExpr("*", "1 AS copies", "2 AS target", "3 AS size")
     docs = docs.union(docs.selectExpr("doc_id", "text", "lang", "CAST(NULL AS string)", "n_chars", "copies", "target", "size"))
