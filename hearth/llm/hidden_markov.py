@@ -8,6 +8,7 @@ shard's words, ``count_words`` adds up every word over all shards and ``code``
 hands the counts back to the shards. ``train`` repeats Baum-Welch: shards return
 their words' expected counts by state, which are summed in buckets of word hashes
 and handed back for the next round, so no task ever holds the whole vocabulary.
+Only the sums are stored between rounds, and each round's replace the last ones.
 ``log_likelihoods`` runs the forward recursion over whole texts.
 """
 
@@ -20,10 +21,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.tables import written
+from hearth.llm.tables import Steps
 from hearth.llm.words import SPACED, find_words, slices
 
 STATES = 6
@@ -33,15 +34,23 @@ SMOOTHING = 0.1
 STRETCH = 64  # tokens of a text that training and the forward recursion take side by side
 _TOGETHER = 1024
 _BUCKET_WORDS = 1_000_000
+#: Each shard has its own copy of a word's numbers, so larger shards take less disk.
+_SHARD_TOKENS = 4_000_000
 _END = np.uint64(0)  # stands for the end of a text, which counts as a token
 
 
 def _packed(parts: list[np.ndarray], kind) -> pa.Array:
-    return pa.array([x.astype(kind).tobytes() for x in parts], pa.binary())
+    """Each array compressed, with the first bytes of all numbers first, then the second ones."""
+    size = np.dtype(kind).itemsize
+    planes = [np.ascontiguousarray(x.astype(kind).reshape(-1).view(np.uint8).reshape(-1, size).T) for x in parts]
+    return pa.array([x.nbytes.to_bytes(8, "little") + pa.compress(x.tobytes(), "zstd", asbytes=True) for x in planes],
+                    pa.binary())
 
 
 def _unpacked(value: pa.Scalar, kind) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind)
+    data, size = value.as_buffer(), np.dtype(kind).itemsize
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
 def pack(docs: DataFrame, id_col: str, text_col: str, held_out: int) -> DataFrame:
@@ -52,40 +61,53 @@ def pack(docs: DataFrame, id_col: str, text_col: str, held_out: int) -> DataFram
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(out, F.lit(False)).alias("held_out"))
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(slices(batches, "text")):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in slices(batches, "text"):
             words = find_words(batch.column("text"), SPACED)
-            sizes = np.diff(words.rows) + 1
             hashes = np.insert(np.maximum(words.hashes, np.uint64(1)), words.rows[1:], _END)
-            lengths = np.insert(words.ends - words.starts, words.rows[1:], 0)
-            word, distinct = pd.factorize(hashes)
-            order = np.argsort(distinct)
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            word, distinct = place[word], distinct[order]
-            shapes = np.zeros(len(distinct), np.int64)
-            shapes[word] = np.minimum(lengths, SHAPES - 1)
-            held = batch.column("held_out").to_numpy(zero_copy_only=False)
-            seen = np.bincount(word[np.repeat(~held, sizes)], minlength=len(distinct))
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(c))
-                     for c in ("id", "held_out")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part + number]), *lists, _packed([sizes], np.int64), _packed([word], np.int32),
-                 _packed([distinct], np.uint64), _packed([shapes], np.int8), _packed([seen], np.int64)],
-                ["shard", "ids", "held_out", "sizes", "words", "hashes", "shapes", "seen"])
+            lengths = np.insert(np.minimum(words.ends - words.starts, SHAPES - 1).astype(np.int8), words.rows[1:], 0)
+            yield batch.column("id"), batch.column("held_out"), np.diff(words.rows) + 1, hashes, lengths
+
+    def shard(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        ids, held = (pa.concat_arrays(x) for x in list(zip(*parts))[:2])
+        sizes, hashes, lengths = (np.concatenate(x) for x in list(zip(*parts))[2:])
+        word, distinct = pd.factorize(hashes)
+        order = np.argsort(distinct)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        word, distinct = place[word], distinct[order]
+        shapes = np.zeros(len(distinct), np.int8)
+        shapes[word] = lengths
+        learnt = np.repeat(~held.to_numpy(zero_copy_only=False), sizes)
+        seen = np.bincount(word[learnt], minlength=len(distinct))
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), x) for x in (ids, held)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), *lists, _packed([sizes], np.int64), _packed([word], np.int32),
+             pa.array([len(distinct)]), _packed([distinct], np.uint64), _packed([shapes], np.int8),
+             _packed([seen], np.int64)],
+            ["shard", "ids", "held_out", "sizes", "words", "n_words", "hashes", "shapes", "seen"])
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, parts, tokens = TaskContext.get().partitionId() << 32, [], 0
+        for part in read(batches):
+            parts.append(part)
+            tokens += len(part[3])
+            if tokens >= _SHARD_TOKENS:
+                yield shard(number, parts)
+                number, parts, tokens = number + 1, [], 0
+        if parts:
+            yield shard(number, parts)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(of, f"shard long, ids array<{kind}>, held_out array<boolean>, sizes binary, "
-                               "words binary, hashes binary, shapes binary, seen binary")
+                               "words binary, n_words long, hashes binary, shapes binary, seen binary")
 
 
-def count_words(shards: DataFrame) -> DataFrame:
+def count_words(shards: DataFrame, steps: Steps) -> DataFrame:
     """Adds up the words of all shards. One row per shard and bucket of hashes has
     the shard's words there: their ``places`` among the bucket's words and corpus
     ``counts``. One of each bucket's rows also has its ``tokens`` and ``known`` words."""
-    words = shards.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
-    buckets = words // 8 // _BUCKET_WORDS + 1
+    buckets = (shards.agg(F.sum("n_words")).first()[0] or 0) // _BUCKET_WORDS + 1
     width = (1 << 64) // buckets + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +135,11 @@ def count_words(shards: DataFrame) -> DataFrame:
 
     dealt = shards.select("shard", "hashes", "seen").mapInArrow(
         deal, "shard long, bucket long, hashes binary, seen binary")
-    return written(dealt.groupBy("bucket").applyInArrow(
+    return steps.write(dealt.groupBy("bucket").applyInArrow(
         add, "shard long, bucket long, places binary, counts binary, tokens long, known long"), "word-counts")
 
 
-def code(shards: DataFrame, counted: DataFrame, tokens: int, known: int) -> DataFrame:
+def code(shards: DataFrame, counted: DataFrame, tokens: int, known: int, steps: Steps) -> DataFrame:
     """Shards with their words' corpus counts and places (``cuts`` has the number of
     words in each bucket), and per document the base score and the number of known
     tokens. ``tokens`` and ``known`` words are those of the training texts."""
@@ -138,7 +160,7 @@ def code(shards: DataFrame, counted: DataFrame, tokens: int, known: int) -> Data
             "base": _packed(sums[:1], np.float64), "seen": _packed(sums[1:], np.int64)})
 
     ids = shards.schema["ids"].dataType.simpleString()
-    return written(shards.drop("seen").groupBy("shard").cogroup(
+    return steps.write(shards.drop("seen", "n_words").groupBy("shard").cogroup(
         counted.select("shard", "bucket", "places", "counts").groupBy("shard")).applyInArrow(
         meet, f"shard long, ids {ids}, held_out array<boolean>, sizes binary, words binary, shapes binary, "
               "draws binary, counts binary, places binary, cuts binary, base binary, seen binary"), "coded")
@@ -247,7 +269,7 @@ def expected_counts(model: Model, cut: np.ndarray, number: np.ndarray | None = N
             back += ~live[t]  # what lies behind a text's end says nothing
         start += here[0][:, begins].sum(axis=1)
         for state in range(k):
-            out[state] += np.bincount(symbols.ravel() % (n_symbols + 1), here[:, state].ravel(), n_symbols + 1)
+            np.add.at(out[state], symbols.ravel(), here[:, state].ravel())
     return np.concatenate([start, (move * model.move).ravel(), out[:, :n_symbols].ravel()])
 
 
@@ -273,8 +295,10 @@ class States:
         """The model of a shard's words from their ``expected`` counts by state. Over
         all known words and the lengths of unknown ones, each state's chances add up to 1."""
         extra = SMOOTHING * (self.tokens + SMOOTHING) / (self.tokens + SMOOTHING).sum()
-        emit = np.where(counts > 0, expected + extra[:, None], (extra * SHAPES)[:, None] * self.lengths[:, shapes])
-        return Model(self.start, self.move, emit / (self.tokens + extra * (self.known + SHAPES))[:, None])
+        emit, unknown = expected + extra[:, None], counts == 0
+        emit[:, unknown] = (extra * SHAPES)[:, None] * self.lengths[:, shapes[unknown]]
+        emit /= (self.tokens + extra * (self.known + SHAPES))[:, None]
+        return Model(self.start, self.move, emit)
 
 
 def first_model(counts: np.ndarray, shapes: np.ndarray, draws: np.ndarray, seed: int) -> Model:
@@ -311,23 +335,44 @@ def _tally(shard: pa.Table, model: Model) -> pa.Table:
         "sums": pa.array([sums.tolist(), *[[]] * len(cuts)], pa.list_(pa.float64()))})
 
 
-def _handed_back(tallies: DataFrame) -> DataFrame:
-    """The expected counts summed over all shards, for each shard's words."""
+def _summed(tallies: DataFrame) -> DataFrame:
+    """One row per bucket: its words' expected counts over all shards, the shards with
+    their words' ``places`` in it, and in one of the rows the ``sums`` over all shards."""
 
     def add(table: pa.Table) -> pa.Table:
         places = [_unpacked(x, np.int32) for x in table["places"]]
-        total = np.zeros((STATES, 1 + max(x.max(initial=0) for x in places)))
+        total = np.zeros((STATES, 1 + max(x.max(initial=-1) for x in places)))
         for place, part in zip(places, table["expected"]):
             total[:, place] += _unpacked(part, np.float32).reshape(STATES, -1)  # a shard has a word once
-        return pa.table({"shard": table["shard"], "bucket": table["bucket"],
-                         "expected": _packed([total[:, x] for x in places], np.float32)})
+        sums = [sum(x) for x in zip(*filter(None, table["sums"].to_pylist()))]
+        return pa.table({
+            "bucket": table["bucket"][:1], "shards": pa.array([table["shard"].to_pylist()], pa.list_(pa.int64())),
+            "places": pa.array([table["places"].to_pylist()], pa.list_(pa.binary())),
+            "expected": _packed([total], np.float32), "sums": pa.array([sums], pa.list_(pa.float64()))})
+
+    return tallies.groupBy("bucket").applyInArrow(
+        add, "bucket long, shards array<long>, places array<binary>, expected binary, sums array<double>")
+
+
+def _handed_back(summed: DataFrame) -> GroupedData:
+    """The expected counts summed over all shards, for each shard's words."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, shards, places, expected in zip(*batch.columns):
+                total = _unpacked(expected, np.float32).reshape(STATES, -1)
+                for shard, place in zip(shards.values, places.values):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([shard.as_py()]), pa.array([bucket.as_py()]),
+                         _packed([total[:, _unpacked(place, np.int32)]], np.float32)], ["shard", "bucket", "expected"])
 
-    return (tallies.select("shard", "bucket", "places", "expected").groupBy("bucket")
-            .applyInArrow(add, "shard long, bucket long, expected binary").groupBy("shard"))
+    return (summed.select("bucket", "shards", "places", "expected")
+            .mapInArrow(deal, "shard long, bucket long, expected binary").groupBy("shard"))
 
 
-def train(coded: DataFrame, known: int, rounds: int = ROUNDS, seed: int = 11) -> tuple[States, DataFrame]:
-    """Baum-Welch over the whole training texts. Returns what all shards share and the last round's expected counts of their words."""
+def train(coded: DataFrame, known: int, steps: Steps, rounds: int = ROUNDS, seed: int = 11) -> tuple[States, DataFrame]:
+    """Baum-Welch over the whole training texts. Returns what all shards share and the
+    last round's expected counts of all words."""
     schema = "shard long, bucket long, places binary, expected binary, sums array<double>"
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -342,16 +387,13 @@ def train(coded: DataFrame, known: int, rounds: int = ROUNDS, seed: int = 11) ->
         return lambda shard, handed: _tally(shard, _word_model(shard, handed, states))
 
     texts = coded.drop("ids", "base", "seen")
-    step = texts.mapInArrow(begin, schema)
+    tallies = texts.mapInArrow(begin, schema)
     for _ in range(rounds):
-        tallies = written(step, "expected-counts")
-        sums = np.zeros(STATES * (2 + STATES + SHAPES))
-        for place, value in (tallies.select(F.posexplode("sums").alias("place", "value"))
-                             .groupBy("place").agg(F.sum("value")).collect()):
-            sums[place] = value
-        states = States.from_sums(sums, known)
-        step = texts.groupBy("shard").cogroup(_handed_back(tallies)).applyInArrow(again(states), schema)
-    return states, tallies
+        summed = steps.write(_summed(tallies), "expected-counts")
+        sums = summed.where(F.size("sums") > 0).select("sums").first()
+        states = States.from_sums(np.array(sums[0]) if sums else np.zeros(STATES * (2 + STATES + SHAPES)), known)
+        tallies = texts.drop("draws").groupBy("shard").cogroup(_handed_back(summed)).applyInArrow(again(states), schema)
+    return states, summed
 
 
 def log_likelihoods(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -383,11 +425,14 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A null or empty text is its end alone. Rows without an id are for training.
     """
-    shards = written(pack(docs, id_col, text_col, held_out), "shards")
-    counted = count_words(shards)
+    steps = Steps(docs.sparkSession)
+    shards = steps.write(pack(docs, id_col, text_col, held_out), "shards")
+    counted = count_words(shards, steps)
     tokens, known = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("known")).first())
-    coded = code(shards, counted, tokens, known)
-    states, tallies = train(coded, known, rounds)
+    coded = code(shards, counted, tokens, known, steps)
+    steps.drop("shards")
+    steps.drop("word-counts")
+    states, summed = train(coded, known, steps, rounds)
 
     def score(shard: pa.Table, handed: pa.Table) -> pa.Table:
         sizes = _unpacked(shard["sizes"][0], np.int64)
@@ -399,7 +444,7 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             "score": likely})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (coded.drop("draws", "places", "cuts").groupBy("shard").cogroup(_handed_back(tallies))
+    return (coded.drop("draws", "places", "cuts").groupBy("shard").cogroup(_handed_back(summed))
             .applyInArrow(score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                  "base_score double, score double").withColumnRenamed("id", id_col))
 

@@ -1,4 +1,5 @@
 import math
+import os
 import zlib
 from collections import Counter
 
@@ -6,6 +7,7 @@ import numpy as np
 
 from hearth.llm import hidden_markov
 from hearth.llm.hidden_markov import Model, expected_counts, log_likelihoods, text_scores
+from hearth.session import work_dir
 from tests.llm.samples import documents, odd_texts, prose
 
 
@@ -84,3 +86,20 @@ def test_rare_words_of_equal_length_tell_topics_apart(spark):
     texts = [" ".join(common)] * 60 + [" ".join(r.choice(topics[k % 2], 60)) for k in range(600)]
     rows = [x for x in text_scores(documents(spark, texts)).collect() if x.doc_id >= 60 and x.held_out]
     assert sum(x.score - x.base_score for x in rows) > 25 * len(rows)
+
+
+def test_scores_hold_for_any_shards_and_leave_only_the_last_counts(spark, monkeypatch):
+    docs = documents(spark, odd_texts() + [prose(k, 60) for k in range(90)]).coalesce(1)
+    whole = sorted(text_scores(docs).collect())
+    monkeypatch.setattr(hidden_markov, "_SHARD_TOKENS", 1500)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, before = spark.conf.get(batch), set(os.listdir(work_dir(spark)))
+    spark.conf.set(batch, "7")
+    try:
+        parts = sorted(text_scores(docs).collect())
+    finally:
+        spark.conf.set(batch, usual)
+    assert [r[:5] for r in parts] == [r[:5] for r in whole]
+    assert np.allclose([r[5:] for r in parts], [r[5:] for r in whole], rtol=1e-4)
+    left = set(os.listdir(work_dir(spark))) - before
+    assert sorted(x.rsplit("-", 1)[0] for x in left) == ["coded", "expected-counts"]
