@@ -24,8 +24,10 @@ from hearth.llm.tokens import TOKENIZER_FILE, encoder, tokenizer_path
 from hearth.llm.words import slices, text_bytes
 
 PIECES_FILE = "piece_bpe_32k.model"
-#: Documents that are aligned together, as bytes of text.
+#: Documents whose linked pairs are counted together, as bytes of text.
 ALIGN_BYTES = 8 << 20
+#: Encoding and aligning take many times the memory of their text, so less is taken at once.
+_BYTES_AT_ONCE = 2 << 20
 _PAIRS_AT_ONCE = 1 << 16
 #: Byte-level vocabularies write these bytes as the character of the same number and
 #: the others, in order, as the characters from 256 on.
@@ -195,11 +197,18 @@ def _aligned(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Itera
     if paths not in _tokenizers:
         _tokenizers[paths] = Tokenizers(*paths)
     both = _tokenizers[paths]
-    for batch in slices(batches, "text", ALIGN_BYTES):
+    for batch in slices(batches, "text", _BYTES_AT_ONCE):
         a, b = both.encode(batch.column(1))
         yield batch.column(0), align(a, b, both.a_spelling.sizes[a.ids], both.b_spelling.sizes[b.ids]), both
 
 
+def _forget(paths: tuple[str, str]) -> None:
+    """Free what encoding has kept: the process goes on to other tasks, which need the memory."""
+    if paths in _tokenizers:
+        _tokenizers[paths].a.forget()
+    pa.default_memory_pool().release_unused()
+
+
 def _paths(folder: str | None) -> tuple[str, str]:
     return tokenizer_path(folder, TOKENIZER_FILE), tokenizer_path(folder, PIECES_FILE)
 
@@ -237,21 +246,25 @@ def _linked(docs: DataFrame, paths: tuple[str, str], id_col: str, text_col: str)
               "pairs array<long>, times array<long>, shard_pairs array<long>, shard_documents array<long>")
     names = [part.split()[0] for part in schema.split(", ")]
 
+    def rows(ids: pa.Array, found: Alignment, both: Tokenizers) -> list[pa.Array]:
+        texts, pairs, times = link_counts(found)
+        ends = np.searchsorted(texts, np.arange(len(ids) + 1))
+        links = np.concatenate([[0], np.cumsum(times)])[ends]
+        groups = [sha256(g).hexdigest() if g else "" for g in group_texts(found, both.a_words, both.b_words)]
+        return [ids, *(pa.array(np.diff(x)) for x in (found.a.rows, found.b.rows, found.rows, links)),
+                pa.array(groups, pa.string()), _lists(pairs, ends), _lists(times, ends)]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
-        for ids, found, both in _aligned(batches, paths):
-            texts, pairs, times = link_counts(found)
-            rows = np.searchsorted(texts, np.arange(len(ids) + 1))
-            links = np.concatenate([[0], np.cumsum(times)])[rows]
-            known, documents = np.unique(pairs, return_counts=True)
+        for batch in slices(batches, "text", ALIGN_BYTES):
+            ids, *columns = map(pa.concat_arrays, zip(*(rows(*x) for x in _aligned(iter([batch]), paths))))
+            known, documents = np.unique(columns[-2].flatten().to_numpy(), return_counts=True)
             once = np.minimum(np.arange(len(ids) + 1), 1)
-            groups = [sha256(g).hexdigest() if g else "" for g in group_texts(found, both.a_words, both.b_words)]
             yield pa.RecordBatch.from_arrays([
-                ids, pa.array(np.full(len(ids), shard)), *(pa.array(np.diff(x)) for x in (
-                    found.a.rows, found.b.rows, found.rows, links)), pa.array(groups, pa.string()),
-                _lists(pairs, rows), _lists(times, rows), _lists(known, once * len(known)),
+                ids, pa.array(np.full(len(ids), shard)), *columns, _lists(known, once * len(known)),
                 _lists(documents, once * len(documents))], names)
             shard += 1
+        _forget(paths)
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(find, schema)
 

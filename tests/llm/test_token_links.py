@@ -1,7 +1,9 @@
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -89,3 +91,17 @@ def test_groups_spell_the_text(spark, encoded):
 def test_empty_table_and_folder(spark):
     folder = os.path.dirname(tokenizer_path())
     assert links.token_links(documents(spark, []), folder)[0].count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    texts = [prose(k % 50, 400) for k in range(2600)]  # 6 MB, which took 280 MB at once
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    paths = links._paths(None)
+    list(links._aligned(iter([batch[:1]]), paths))  # loads the tokenizers
+    tracemalloc.start()
+    try:
+        for _, found, _ in links._aligned(iter([batch]), paths):
+            links.link_counts(found)
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
