@@ -1,13 +1,13 @@
 import math
 import os
+import uuid
 import zlib
 from collections import Counter
 
 import numpy as np
 
-from hearth.llm import hidden_markov
+from hearth.llm import hidden_markov, tables
 from hearth.llm.hidden_markov import Model, expected_counts, log_likelihoods, text_scores
-from hearth.session import work_dir
 from tests.llm.samples import documents, odd_texts, prose
 
 
@@ -88,18 +88,18 @@ def test_rare_words_of_equal_length_tell_topics_apart(spark):
     assert sum(x.score - x.base_score for x in rows) > 25 * len(rows)
 
 
-def test_scores_hold_for_any_shards_and_leave_only_the_last_counts(spark, monkeypatch):
+def test_scores_hold_for_any_shards_and_leave_only_the_last_counts(spark, monkeypatch, tmp_path):
     docs = documents(spark, odd_texts() + [prose(k, 60) for k in range(90)]).coalesce(1)
     whole = sorted(text_scores(docs).collect())
     monkeypatch.setattr(hidden_markov, "_SHARD_TOKENS", 1500)
     batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual, before = spark.conf.get(batch), set(os.listdir(work_dir(spark)))
+    usual = spark.conf.get(batch)
     spark.conf.set(batch, "7")
+    monkeypatch.setattr(tables, "fresh_folder", lambda _, label: f"{tmp_path}/{label}-{uuid.uuid4().hex}")
     try:
         parts = sorted(text_scores(docs).collect())
     finally:
         spark.conf.set(batch, usual)
     assert [r[:5] for r in parts] == [r[:5] for r in whole]
     assert np.allclose([r[5:] for r in parts], [r[5:] for r in whole], rtol=1e-4)
-    left = set(os.listdir(work_dir(spark))) - before
-    assert sorted(x.rsplit("-", 1)[0] for x in left) == ["coded", "expected-counts"]
+    assert sorted(x.rsplit("-", 1)[0] for x in os.listdir(tmp_path)) == ["coded", "expected-counts"]
