@@ -148,10 +148,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     return docs.sparkSession.read.parquet(f"{folder}/index")
 
 
-def read_token_files(index: DataFrame) -> DataFrame:
+def read_token_files(index: DataFrame, checksums: bool = False) -> DataFrame:
     """(id, start, n_tokens, tokens) of every record of the files that ``index``
     names; start counts the ids of all records before it, tokens are the ids as
-    little-endian 16-bit numbers."""
+    little-endian 16-bit numbers.
+
+    With ``checksums`` each record has ``ids_crc32`` (see ``with_checksums``) instead
+    of its ids. They are summed in the process that reads the file: a second pass
+    over the rows would keep another Python process per task and send it all ids.
+    """
     files = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("total"))
     # One row a file; the running sum says how many ids the files before it hold.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -173,7 +178,11 @@ def read_token_files(index: DataFrame) -> DataFrame:
                             rows, size = [], 0
                     yield _records(rows)
 
-    return files.mapInArrow(read, "id long, start long, n_tokens long, tokens binary")
+    def read_and_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(with_checksums, read(batches))
+
+    last = "ids_crc32 long" if checksums else "tokens binary"
+    return files.mapInArrow(read_and_sum if checksums else read, f"id long, start long, n_tokens long, {last}")
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
@@ -183,17 +192,12 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
                                       ["id", "start", "n_tokens", "tokens"])
 
 
-def with_checksums(records: DataFrame) -> DataFrame:
+def with_checksums(records: pa.RecordBatch) -> pa.RecordBatch:
     """``records`` with ``ids_crc32``, the CRC-32 of their ids as little-endian
     32-bit numbers, instead of the ids."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(np.frombuffer(t.as_buffer(), "<u2").astype("<u4")) for t in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                             ["id", "start", "n_tokens", "ids_crc32"])
-
-    return records.mapInArrow(check, "id long, start long, n_tokens long, ids_crc32 long")
+    sums = [zlib.crc32(np.frombuffer(t.as_buffer(), "<u2").astype("<u4")) for t in records.column(3)]
+    return pa.RecordBatch.from_arrays([*records.columns[:3], pa.array(sums, pa.int64())],
+                                      ["id", "start", "n_tokens", "ids_crc32"])
 
 
 def token_file_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -201,7 +205,7 @@ def token_file_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFra
     and return where each document's ids lie and their checksum."""
     spark = docs.sparkSession
     index = write_token_files(docs, fresh_folder(spark, "tokens"), tokenizer or tokenizer_path())
-    return with_checksums(read_token_files(index)).withColumnRenamed("id", "doc_id")
+    return read_token_files(index, checksums=True).withColumnRenamed("id", "doc_id")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,8 @@ import pyarrow as pa
 from hearth.llm.words import hash_words, text_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Texts are encoded in slices of about so many bytes.
-ENCODE_BYTES = 4 << 20
+#: Texts are encoded in slices of about so many bytes; meanwhile a task holds over 20 times that.
+ENCODE_BYTES = 1 << 20
 _MOST_PIECES = 2_000_000
 #: The tokenizer's results take far more memory than the ids kept of them.
 _PIECES_AT_ONCE = 4_096

@@ -42,6 +42,12 @@ def test_round_trip(spark):
     assert token_file_digests(documents(spark, [])).count() == 0
 
 
+def test_files_are_read_and_summed_by_one_process_a_task(spark, capsys):
+    texts = [prose(k, 30) for k in range(20)]
+    token_file_digests(documents(spark, texts)).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_index_fetches_records_in_any_order(spark, tmp_path):
     index = write_token_files(documents(spark, ["one", "two words"]), str(tmp_path / "files"), tokenizer_path()).collect()
     for row in index:
