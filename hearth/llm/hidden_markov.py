@@ -8,7 +8,8 @@ shard's words, ``count_words`` adds up every word over all shards and ``code``
 hands the counts back to the shards. ``train`` repeats Baum-Welch: shards return
 their words' expected counts by state, which are summed in buckets of word hashes
 and handed back for the next round, so no task ever holds the whole vocabulary.
-Only the sums are stored between rounds, and each round's replace the last ones.
+The shards themselves are stored in buckets and stay where they are: only counts are
+shuffled. Only the sums are stored between rounds, and each round's replace the last ones.
 ``log_likelihoods`` runs the forward recursion over whole texts.
 """
 
@@ -163,7 +164,8 @@ def code(shards: DataFrame, counted: DataFrame, tokens: int, known: int, steps:
     return steps.write(shards.drop("seen", "n_words").groupBy("shard").cogroup(
         counted.select("shard", "bucket", "places", "counts").groupBy("shard")).applyInArrow(
         meet, f"shard long, ids {ids}, held_out array<boolean>, sizes binary, words binary, shapes binary, "
-              "draws binary, counts binary, places binary, cuts binary, base binary, seen binary"), "coded")
+              "draws binary, counts binary, places binary, cuts binary, base binary, seen binary"),
+        "coded", by="shard", buckets=shards.count())
 
 
 @dataclass

@@ -103,3 +103,13 @@ def test_scores_hold_for_any_shards_and_leave_only_the_last_counts(spark, monkey
     assert [r[:5] for r in parts] == [r[:5] for r in whole]
     assert np.allclose([r[5:] for r in parts], [r[5:] for r in whole], rtol=1e-4)
     assert sorted(x.rsplit("-", 1)[0] for x in os.listdir(tmp_path)) == ["coded", "expected-counts"]
+
+
+def test_only_counts_are_shuffled_once_shards_are_coded(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_SHARD_TOKENS", 500)
+    tables_before = spark.catalog.listTables()
+    scores = text_scores(documents(spark, odd_texts() + [prose(k, 60) for k in range(40)]).coalesce(1))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(shard") == 1 and "Bucketed: true" in plan
+    assert spark.catalog.listTables() == tables_before
+    assert scores.count() == len(odd_texts()) + 40
