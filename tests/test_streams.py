@@ -284,3 +284,20 @@ def test_validation_keeps_late_states_and_stores_replays_once(spark, tmp_path):
         run_to_end(sensors.start_validation(states, clean, bad, str(tmp_path / "ck"), available_now=True))
     stored = [sorted(r.state_id for r in read_batches(spark, x, sensors.VALIDATION_SCHEMA).collect()) for x in (clean, bad)]
     assert stored == [[1, 3], [2]]
+
+
+def test_validation_reads_the_log_once_and_keeps_odd_states(spark, tmp_path):
+    src, clean, bad = (str(tmp_path / x) for x in ("log", "clean", "bad"))
+    odd = [(1, None, "70.5", FIRST + 1.0), (2, 30, None, FIRST + 2.0), (3, 30, "", FIRST + 3.0),
+           (1, None, "70.5", FIRST + 1.0), (4, 30, "68", None)]
+    read = []
+    for rows in (odd, [(2, 30, None, FIRST + 2.0), (5, 30, "151", FIRST + 1.0 * DAY)], []):
+        _log(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        query = sensors.start_validation(stream_table(spark, src, "sensor_states"), clean, bad,
+                                         str(tmp_path / "ck"), available_now=True)
+        run_to_end(query)
+        read += [p.numInputRows for p in query.recentProgress]
+    assert read[0] == len(odd)
+    stored = [sorted((r.state_id, r.metadata_id, r.reason) for r in read_batches(spark, x, sensors.VALIDATION_SCHEMA).collect())
+              for x in (clean, bad)]
+    assert stored == [[(1, None, None), (4, 30, None)], [(2, 30, "missing"), (3, 30, "missing"), (5, 30, "out_of_range")]]
