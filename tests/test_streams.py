@@ -301,3 +301,25 @@ def test_validation_reads_the_log_once_and_keeps_odd_states(spark, tmp_path):
     stored = [sorted((r.state_id, r.metadata_id, r.reason) for r in read_batches(spark, x, sensors.VALIDATION_SCHEMA).collect())
               for x in (clean, bad)]
     assert stored == [[(1, None, None), (4, 30, None)], [(2, 30, "missing"), (3, 30, "missing"), (5, 30, "out_of_range")]]
+
+
+@pytest.mark.parametrize("asked", [None, "true"])
+def test_rollup_state_is_counted_only_if_asked_for(spark, small_root, tmp_path, asked):
+    before, src = spark.conf.get(sensors.COUNTED_STATE, None), str(tmp_path / "log")
+    spark.conf.unset(sensors.COUNTED_STATE)
+    if asked:
+        spark.conf.set(sensors.COUNTED_STATE, asked)
+    _log(spark, [(1, 30, "70.5", FIRST + 1.0), (1, 30, "70.5", FIRST + 1.0), (2, 30, "71.5", FIRST + 2.0), (3, 30, None, FIRST + 3.0),
+                 (4, None, "60", FIRST + 9.0 * DAY)]).coalesce(1).write.parquet(src)
+    try:
+        rows = sensors.hourly_temperature_stream(stream_table(spark, src, "sensor_states"), Tables(spark, small_root).states_meta)
+        query = sensors.start_rollup(rows, str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True)
+        run_to_end(query)
+    finally:
+        spark.conf.unset(sensors.COUNTED_STATE)
+        if before:
+            spark.conf.set(sensors.COUNTED_STATE, before)
+    stored = query.recentProgress[0].stateOperators
+    assert [(x.numRowsUpdated, x.numRowsTotal) for x in stored] == ([(1, 1), (2, 2)] if asked else [(1, 0), (2, 0)])
+    out = read_batches(spark, str(tmp_path / "out"), sensors.TEMPERATURE_SCHEMA).collect()
+    assert [(r.temp_hour, float(r.temp_min), float(r.temp_max), float(r.temp_mean)) for r in out] == [(0, 70.5, 71.5, 71.0)]
